@@ -60,3 +60,25 @@ def with_global_seq(
     )
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
     return ordered.withColumn(name, offset_col + local + F.lit(1)).drop(_PART, _POS)
+
+
+def with_seq_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str = "seq",
+) -> DataFrame:
+    """Number rows from 1 inside each group of ``keys``, in ``order``.
+
+    Rows are numbered globally in ``(keys, order)`` and each group's first
+    number is subtracted, so a hot group is spread over many tasks instead of
+    sorted in one. The per-group minimum has one row per group.
+    """
+    tmp = "__global_seq"
+    numbered = with_global_seq(df, [F.col(k).asc_nulls_first() for k in keys] + list(order), tmp)
+    firsts = numbered.groupBy(*keys).agg(F.min(tmp).alias("__first"))
+    return (
+        numbered.join(firsts, list(keys))
+        .withColumn(name, F.col(tmp) - F.col("__first") + F.lit(1))
+        .drop(tmp, "__first")
+    )
