@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.operators import gates
+from sylvan.operators.registry import normalize_registry
 from sylvan.plans.storage import work_dir
 from sylvan.sinks import snapshots as snap
 from sylvan.sources.tables import BACKBONE_TABLES, read_table
@@ -105,3 +106,19 @@ def _well_formed(stamp: str) -> bool:
 def backbone_snapshot_restore(spark: SparkSession, tables: str) -> DataFrame:
     """Restore the backbone under ``tables`` as the dump of 2025-06-30 with the production bounds."""
     return restore_backbone(spark, {"2025-06-30": tables}, work_dir(spark, "backbone"))
+
+
+def registry_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean the registry dump and publish it as a checked snapshot into a new folder.
+
+    The checks are that the snapshot is not empty and has not shrunk against
+    the published one. Returns the rows read back from the published snapshot.
+    """
+    root = work_dir(spark, "registry")
+    rows = normalize_registry(read_table(spark, tables, "registry_records"))
+    snap.publish_snapshot(
+        rows, root, "registry", dt.date.today().isoformat(),
+        [snap.bounds_check(1, 2**62), snap.not_shrunk_check()],
+    )
+    published = snap.read_published(spark, root, "registry")
+    return published if published is not None else rows.limit(0)

@@ -33,6 +33,11 @@ CSV_OPTIONS = {
 }
 
 
+# On reading, an unquoted empty field (written for NULL) comes back as this
+# marker and so as NULL, while a quoted empty field stays an empty string.
+READ_NULL = "\u0000"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -120,6 +125,7 @@ def read_delimited(
     """
     df = (
         spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL)
         .option("sep", sep)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

@@ -33,9 +33,21 @@ CHANGE_SCHEMA = T.StructType(
 INDEX = "index"
 
 
-def change_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """The change files under ``folder`` whose names match ``pattern``, as a stream."""
+def change_stream(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.parquet",
+    files_per_batch: int | None = None,
+    recursive: bool = False,
+) -> DataFrame:
+    """The change files under ``folder`` whose names match ``pattern``, as a stream.
+
+    With ``recursive`` the files are looked up in subfolders too (for example
+    the part files of Spark-written change batches).
+    """
     reader = spark.readStream.schema(CHANGE_SCHEMA).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
