@@ -11,13 +11,15 @@ from sylvan.operators import checklist as ck
 from sylvan.operators import coldp
 from sylvan.operators import outline as ol
 from sylvan.operators.requests import pending_exports as _pending_exports
+from sylvan.plans.storage import materialize
 from sylvan.sources.name_docs import scan_checklists, scan_name_docs as _scan_name_docs
 
 
 def _rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every source's checklist rows with their documents, materialised once per session."""
     cl = scan_checklists(spark, tables)
     if "rows_with_doc" not in cl.derived:
-        cl.derived["rows_with_doc"] = ck.checklist_rows(cl, with_doc=True)
+        cl.derived["rows_with_doc"], _ = materialize(ck.checklist_rows(cl, with_doc=True), "checklist-rows")
     return cl.derived["rows_with_doc"]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sylvan.plans.lineage import build_lineage
 from sylvan.plans.numbering import with_seq_within
+from sylvan.plans.storage import materialize
 from sylvan.sources.name_docs import Checklists
 
 BARE_ID = "^nam-[0-9]{10}$"
@@ -61,8 +62,14 @@ def resolve_ids(cl: Checklists, scores: DataFrame | None = None) -> DataFrame:
 
 
 def source_targets(cl: Checklists) -> DataFrame:
-    """Distinct resolved targets of every source: ``(source_id, doc_id)``."""
-    return resolve_ids(cl).filter(F.col("doc_id").isNotNull()).select("source_id", "doc_id").distinct()
+    """Distinct resolved targets of every source: ``(source_id, doc_id)``.
+
+    Built once per ``Checklists`` and materialised, as several jobs start from it.
+    """
+    if "source_targets" not in cl.derived:
+        targets = resolve_ids(cl).filter(F.col("doc_id").isNotNull()).select("source_id", "doc_id").distinct()
+        cl.derived["source_targets"], _ = materialize(targets, "source-targets")
+    return cl.derived["source_targets"]
 
 
 def doc_lineage(cl: Checklists) -> DataFrame:

@@ -37,6 +37,13 @@ NAME_ROW_COLUMNS = [
 ]
 
 
+def name_order(col: str, collation: str | None = None):
+    """Ascending sort on a name, NULL first; binary unless a collation such as
+    ``UNICODE_CI_AI`` (case- and accent-insensitive) is given."""
+    c = F.col(col) if collation is None else F.collate(F.col(col), collation)
+    return c.asc_nulls_first()
+
+
 def _not_deprecated(status_col: str = "status"):
     """Status present and not ``deprecated`` (a NULL status is excluded too)."""
     return F.col(status_col).isNotNull() & (F.col(status_col) != DEPRECATED)
@@ -68,7 +75,7 @@ def external_id_lookup_unique(bb: Backbone, prefix: str = REGISTRY_PREFIX) -> Da
     return with_global_seq(pairs, [F.col("registry_id").asc()]).select("seq", "registry_id", "name_id")
 
 
-def retired_id_lookup(bb: Backbone) -> DataFrame:
+def retired_id_lookup(bb: Backbone, collation: str | None = None) -> DataFrame:
     """Every local ID of a name other than its prescribed one, mapped to the prescribed ID.
 
     Deprecated and NULL-status names are included; rows are numbered by name,
@@ -90,12 +97,12 @@ def retired_id_lookup(bb: Backbone) -> DataFrame:
         "prescribed_id", "name_canonical", "authors_string", "rank", "nomenclatural_status",
     )
     return with_global_seq(
-        rows, [F.col("name_canonical").asc_nulls_first(), F.col("deduplicated_id").asc()]
+        rows, [name_order("name_canonical", collation), F.col("deduplicated_id").asc()]
     ).select("seq", "deduplicated_id", "prescribed_id", "name_canonical", "authors_string",
              "rank", "nomenclatural_status")
 
 
-def deprecated_names(bb: Backbone) -> DataFrame:
+def deprecated_names(bb: Backbone, collation: str | None = None) -> DataFrame:
     """Deprecated names with their current ID, numbered by name."""
     rows = _with_cid(bb.names.filter(F.col("status") == DEPRECATED), bb, "id", "catalogue_id").select(
         "catalogue_id",
@@ -105,16 +112,16 @@ def deprecated_names(bb: Backbone) -> DataFrame:
         F.col("status").alias("nomenclatural_status"),
     )
     return with_global_seq(
-        rows, [F.col("name_canonical").asc_nulls_first(), F.col("catalogue_id").asc()]
+        rows, [name_order("name_canonical", collation), F.col("catalogue_id").asc()]
     ).select("seq", "catalogue_id", "name_canonical", "authors_string", "rank", "nomenclatural_status")
 
 
-def accepted_at_rank(bb: Backbone, rank: str = "family") -> DataFrame:
+def accepted_at_rank(bb: Backbone, rank: str = "family", collation: str | None = None) -> DataFrame:
     """Accepted names of one rank with their current IDs, numbered by name."""
     acc = placements_with_role(bb).filter(F.col("role") == ACCEPTED).select(F.col("name_id").alias("_acc"))
     names = bb.names.filter(F.col("rank") == rank).join(acc, F.col("id") == F.col("_acc"), "left_semi")
     rows = _with_cid(names, bb, "id", "catalogue_id").select("catalogue_id", F.col("name_alpha").alias("name"))
-    return with_global_seq(rows, [F.col("name").asc_nulls_first(), F.col("catalogue_id").asc()]).select(
+    return with_global_seq(rows, [name_order("name", collation), F.col("catalogue_id").asc()]).select(
         "seq", "catalogue_id", "name"
     )
 
@@ -187,6 +194,7 @@ def sitemap_pages(
     release_date: dt.date = dt.date(2025, 6, 30),
     page_size: int = 45_000,
     base_url: str = DEFAULT_BASE_URL,
+    collation: str | None = None,
 ) -> DataFrame:
     """Non-deprecated names in name order, cut into pages of ``page_size`` URLs.
 
@@ -196,7 +204,7 @@ def sitemap_pages(
     names = _with_cid(bb.names.filter(_not_deprecated()), bb, "id", "catalogue_id").select(
         "catalogue_id", "name_alpha"
     )
-    numbered = with_global_seq(names, [F.col("name_alpha").asc_nulls_first(), F.col("catalogue_id").asc()])
+    numbered = with_global_seq(names, [name_order("name_alpha", collation), F.col("catalogue_id").asc()])
     month = release_date.strftime("%Y-%m")
     return numbered.select(
         F.floor((F.col("seq") - 1) / F.lit(page_size)).cast("bigint").alias("page"),

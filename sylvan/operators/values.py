@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.operators.checklist import ACCEPTED, SYNONYM, resolve_ids
+from sylvan.operators.checklist import ACCEPTED, SYNONYM, resolve_ids, source_targets
 from sylvan.operators.sync import dependency_gated_sync
 from sylvan.plans.numbering import with_global_seq
 from sylvan.sources.name_docs import Checklists
@@ -44,8 +44,7 @@ def taxon_values(cl: Checklists, scored: DataFrame | None = None) -> DataFrame:
     distinct ``(facet_value_id, source_id)`` pairs, sorted. ``scored`` may
     restrict the taxa (``taxon_doc`` column).
     """
-    resolved = resolve_ids(cl).filter(F.col("doc_id").isNotNull()).select("source_id", "doc_id").distinct()
-    per_taxon = _taxa_of(cl, resolved).select("taxon_doc", "source_id").distinct()
+    per_taxon = _taxa_of(cl, source_targets(cl)).select("taxon_doc", "source_id").distinct()
     if scored is not None:
         per_taxon = per_taxon.join(scored.select("taxon_doc").distinct(), "taxon_doc", "left_semi")
     accepted = cl.docs.filter(F.col("role_s") == ACCEPTED).select(

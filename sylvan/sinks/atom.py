@@ -26,7 +26,10 @@ ATOM_NS = "http://www.w3.org/2005/Atom"
 
 
 def feed_keys(changes: DataFrame) -> DataFrame:
-    """Each change once per feed, with ``feed_group`` and ``feed_name`` of the feed."""
+    """Each changed name once per feed, with ``feed_group`` and ``feed_name`` of the feed.
+
+    A name listed under several families still gives one entry per feed.
+    """
     o = F.coalesce(F.col("order"), F.lit(UNPLACED))
     f = F.coalesce(F.col("family"), F.lit(UNPLACED))
     feeds = F.array(
@@ -34,7 +37,8 @@ def feed_keys(changes: DataFrame) -> DataFrame:
         F.struct(o.alias("feed_group"), o.alias("feed_name")),
         F.struct(F.lit(ALL).alias("feed_group"), F.lit(ALL).alias("feed_name")),
     )
-    return changes.select("*", F.inline(F.array_distinct(feeds)))
+    keyed = changes.select("*", F.inline(F.array_distinct(feeds)))
+    return keyed.dropDuplicates(["feed_group", "feed_name", "catalogue_id"])
 
 
 def _text(c: Column) -> Column:

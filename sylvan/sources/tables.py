@@ -77,20 +77,21 @@ def scan_backbone_jdbc(
     """
     tables = tables or {}
     props = dict(properties or {})
+    key = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier("id")
 
     def load(name: str) -> DataFrame:
         source = tables.get(name, name)
         bounds = spark.read.jdbc(
-            url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {source}) b", properties=props
+            url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {source}) b", properties=props
         ).first()
-        if bounds is None or bounds["lo"] is None:
+        if bounds is None or bounds[0] is None:
             return spark.read.jdbc(url, source, properties=props)
         return spark.read.jdbc(
             url,
             source,
             column="id",
-            lowerBound=int(bounds["lo"]),
-            upperBound=int(bounds["hi"]) + 1,
+            lowerBound=int(bounds[0]),
+            upperBound=int(bounds[1]) + 1,
             numPartitions=partitions,
             properties=props,
         )

@@ -139,3 +139,13 @@ def test_failed_gate_keeps_published_snapshot(spark, scratch):
     assert snap.publish_snapshot(bigger, scratch, "t", "2025-01-03", [snap.not_shrunk_check()])
     assert snap.read_published(spark, scratch, "t").count() == 8
     assert spark.read.parquet(os.path.join(scratch, "t", "versions", "2025-01-01")).count() == 5
+
+
+def test_case_and_accent_insensitive_name_order(spark):
+    from sylvan.operators.lookups import name_order
+
+    df = spark.createDataFrame([("b",), ("Á",), ("a",), ("C",)], "n string")
+    binary = [r.n for r in df.orderBy(name_order("n")).collect()]
+    folded = [r.n for r in df.orderBy(name_order("n", "UNICODE_CI_AI"), "n").collect()]
+    assert binary == ["C", "a", "b", "Á"]
+    assert folded == ["a", "Á", "b", "C"] or folded == ["Á", "a", "b", "C"]
