@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sylvan.functions.text import trim_spaces
 from sylvan.plans.lineage import build_lineage
 from sylvan.plans.numbering import with_seq_within
 from sylvan.plans.storage import materialize
@@ -22,11 +23,6 @@ BARE_ID = "^nam-[0-9]{10}$"
 ACCEPTED, SYNONYM, UNPLACED, DEPRECATED = "accepted", "synonym", "unplaced", "deprecated"
 
 
-def trim_spaces(c: Column) -> Column:
-    """Remove ASCII spaces (only) from both ends."""
-    return F.regexp_replace(c, "^ +| +$", "")
-
-
 def resolve_ids(cl: Checklists, scores: DataFrame | None = None) -> DataFrame:
     """Resolve each listed ID to a document of the checklist version.
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from sylvan.functions.time import iso_z
 from sylvan.sinks import files
-from sylvan.sinks.sitemaps import XML_DECL, xml_escape, xml_unescape
+from sylvan.functions.text import xml_escape, xml_unescape
+from sylvan.sinks.sitemaps import XML_DECL
 
 UNPLACED = "unplaced"
 ALL = "all"

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.functions.text import xml_escape, xml_unescape
 from sylvan.sinks import files
 
 URLSET_OPEN = '<urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
@@ -21,19 +22,6 @@ XML_DECL = '<?xml version="1.0" encoding="UTF-8"?>'
 INDEX_FILE = "sitemap_index.xml"
 
 
-def xml_escape(c: Column) -> Column:
-    """Escape the five XML special characters of a text column."""
-    for raw, esc in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
-        c = F.replace(c, F.lit(raw), F.lit(esc))
-    return c
-
-
-def xml_unescape(c: Column) -> Column:
-    for raw, esc in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"), ("&", "&amp;")):
-        c = F.replace(c, F.lit(esc), F.lit(raw))
-    return c
-
-
 def page_file(page: int) -> str:
     return f"sitemap_{page}.xml.gz"
 

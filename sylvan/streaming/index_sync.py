@@ -67,7 +67,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, index_root: str) -> None:
     rows = batch.select(*COLUMNS)
     merged = latest(rows if current is None else current.select(*COLUMNS).unionByName(rows))
     ordered = merged.withColumn("_group", F.create_map(*[F.lit(x) for kv in RELEASE_ORDER.items() for x in kv])[F.col("kind")])
-    staged, path = snap.stage(
+    _, path = snap.stage(
         ordered.repartition("kind").sortWithinPartitions("_group", "kind", "id").drop("_group"),
         index_root,
         INDEX,
@@ -102,7 +102,7 @@ def read_index(spark: SparkSession, index_root: str) -> DataFrame | None:
 
 def _write_complete(result_root: str, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged, path = snap.stage(batch.coalesce(1), result_root, name, f"batch-{batch_id:012d}")
+        _, path = snap.stage(batch.coalesce(1), result_root, name, f"batch-{batch_id:012d}")
         snap.promote(batch.sparkSession, result_root, name, f"batch-{batch_id:012d}", {name: path})
 
     return write

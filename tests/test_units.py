@@ -7,8 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sylvan.operators import coldp
-from sylvan.operators.checklist import trim_spaces
+from sylvan.functions import text
 from sylvan.operators.gates import check_not_shrunk, check_row_bounds, import_checklist, latest_snapshot, SnapshotError
 from sylvan.operators.registry import normalize_registry
 from sylvan.plans.numbering import with_global_seq, with_seq_within
@@ -79,7 +78,7 @@ def test_registry_cleaning(spark):
 
 def test_person_names_title_case(spark):
     df = spark.createDataFrame([("J.R. smith-jones",), ("  anna o'neil ",), ("Single",)], "n string")
-    family, given = coldp.person_parts(F.col("n"))
+    family, given = text.person_parts(F.col("n"))
     rows = df.select(family.alias("f"), given.alias("g")).collect()
     assert (rows[0].f, rows[0].g) == ("Smith-Jones", "J. R. ")
     assert (rows[1].f, rows[1].g) == ("O'Neil", "anna")
@@ -91,12 +90,12 @@ def test_bare_doi(spark):
         [("HTTPS://DOI.ORG/10.1234/ABC",), ("https://doi.org/10.5/x.y",), ("https://example.org/10.1/z",), (None,)],
         "u string",
     )
-    assert [r[0] for r in df.select(coldp.bare_doi(F.col("u"))).collect()] == ["10.1234/ABC", "10.5/x.y", None, None]
+    assert [r[0] for r in df.select(text.bare_doi(F.col("u"))).collect()] == ["10.1234/ABC", "10.5/x.y", None, None]
 
 
 def test_trim_only_spaces(spark):
     df = spark.createDataFrame([("  nam-0000000001 ",), ("\tnam-1",)], "s string")
-    assert [r[0] for r in df.select(trim_spaces(F.col("s"))).collect()] == ["nam-0000000001", "\tnam-1"]
+    assert [r[0] for r in df.select(text.trim_spaces(F.col("s"))).collect()] == ["nam-0000000001", "\tnam-1"]
 
 
 def test_gates(spark):
@@ -149,3 +148,8 @@ def test_case_and_accent_insensitive_name_order(spark):
     folded = [r.n for r in df.orderBy(name_order("n", "UNICODE_CI_AI"), "n").collect()]
     assert binary == ["C", "a", "b", "Á"]
     assert folded == ["a", "Á", "b", "C"] or folded == ["Á", "a", "b", "C"]
+
+
+def test_safe_file_name(spark):
+    df = spark.createDataFrame([("Source 1: a/b*c?",)], "s string")
+    assert df.select(text.safe_file_name(F.col("s"))).first()[0] == "Source_1__a_b_c_"
