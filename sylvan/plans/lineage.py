@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.plans.storage import materialize
+from sylvan.plans.storage import materialize, materialize_observed
 
 MAX_LEVELS = 10_000
 
@@ -31,6 +31,7 @@ def build_lineage(
     parent_col: str,
     payload: Sequence[str],
     null_parent_is_root: bool = True,
+    levels_per_write: int = 1,
 ) -> DataFrame:
     """Return one row per node that some top reaches.
 
@@ -39,7 +40,9 @@ def build_lineage(
     parent, empty for a top), ``depth`` (length of ``ancestors``), ``top_id`` and
     ``rooted`` (the top is a real root: its parent is itself or NULL, rather
     than missing). A NULL parent marks a root when ``null_parent_is_root``, else
-    an orphan. ``nodes`` must have unique ids.
+    an orphan. ``nodes`` must have unique ids. ``levels_per_write`` levels are
+    joined in one plan before each write: more saves jobs on small trees but
+    recomputes the upper level of each chunk, which costs on large levels.
     """
     fields = [F.col(id_col).alias("id")] + [F.col(c) for c in payload if c != id_col]
     n, _ = materialize(
@@ -76,15 +79,16 @@ def build_lineage(
     frontier, _ = materialize(tops, "lineage-level")
     levels = [frontier]
     inner = n.filter(~is_root)
-    for _ in range(MAX_LEVELS):
-        parents = frontier.select(
+
+    def step(parents_level: DataFrame) -> DataFrame:
+        parents = parents_level.select(
             F.col("id").alias("_pid"),
             F.concat("ancestors", F.array("node")).alias("_anc"),
             F.col("depth").alias("_pdepth"),
             "top_id",
             "rooted",
         )
-        nxt = inner.join(parents, F.col("parent_id") == F.col("_pid")).select(
+        return inner.join(parents, F.col("parent_id") == F.col("_pid")).select(
             "id",
             "parent_id",
             "node",
@@ -93,11 +97,26 @@ def build_lineage(
             "top_id",
             "rooted",
         )
-        nxt, rows = materialize(nxt, "lineage-level")
-        if rows == 0:
+
+    for _ in range(0, MAX_LEVELS, levels_per_write):
+        chunk, last = [], frontier
+        for i in range(levels_per_write):
+            last = step(last)
+            chunk.append(last.withColumn("_step", F.lit(i)))
+        written = chunk[0]
+        for part in chunk[1:]:
+            written = written.unionByName(part)
+        final = levels_per_write - 1
+        stored, seen = materialize_observed(
+            written,
+            "lineage-levels",
+            {"rows": F.count(F.lit(1)), "deepest": F.count_if(F.col("_step") == final)},
+        )
+        if seen["rows"] > 0:
+            levels.append(stored.drop("_step"))
+        if seen["deepest"] == 0:
             break
-        levels.append(nxt)
-        frontier = nxt
+        frontier = stored.filter(F.col("_step") == final).drop("_step")
     else:
         raise RuntimeError("tree deeper than %d levels" % MAX_LEVELS)
     out = levels[0]

@@ -60,3 +60,12 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.read.parquet(path), int(obs.get["rows"])
+
+
+def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, observing the named aggregate ``metrics`` while writing."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    obs = Observation(f"metrics_{uuid.uuid4().hex}")
+    df.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
+    return spark.read.parquet(path), dict(obs.get)
