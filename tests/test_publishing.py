@@ -48,3 +48,29 @@ def test_feed_catalog_marks_missing_feeds(spark, sf01):
     rows = feeds.feed_catalog(spark, sf01).collect()
     assert rows and all(r.feed == f"{r.order}/{r.family}" for r in rows)
     assert any(not r.needs_empty_feed for r in rows)
+
+
+def test_fresh_family_exports_are_skipped(spark, sf001, scratch):
+    import datetime as dt
+
+    from sylvan.sources.tables import scan_backbone
+
+    bb = scan_backbone(spark, sf001)
+    folder = f"{scratch}/families"
+    assert families.write_family_partitions(bb, folder) == []
+    written = families.read_family_partitions(spark, folder)
+    fams = {r[0] for r in written.select(families.FAMILY_KEY).distinct().collect()}
+    assert fams
+    skipped = families.write_family_partitions(bb, folder, max_age=dt.timedelta(hours=6))
+    assert set(skipped) == fams
+    assert families.write_family_partitions(bb, folder, max_age=dt.timedelta(0)) == []
+    assert families.read_family_partitions(spark, folder).count() == written.count()
+
+
+def test_every_catalogued_feed_exists_after_a_run(spark, sf001, scratch):
+    from sylvan.sinks import atom
+
+    catalog = feeds.publish_change_feeds(spark, sf001, scratch)
+    on_disk = set(atom.existing_feeds(spark, f"{scratch}/feeds"))
+    assert {r.feed for r in catalog.collect()} <= on_disk
+    assert "all/all" in on_disk
