@@ -60,11 +60,12 @@ def test_fresh_family_exports_are_skipped(spark, sf001, scratch):
     assert families.write_family_partitions(bb, folder) == []
     written = families.read_family_partitions(spark, folder)
     fams = {r[0] for r in written.select(families.FAMILY_KEY).distinct().collect()}
+    before = written.count()
     assert fams
     skipped = families.write_family_partitions(bb, folder, max_age=dt.timedelta(hours=6))
     assert set(skipped) == fams
     assert families.write_family_partitions(bb, folder, max_age=dt.timedelta(0)) == []
-    assert families.read_family_partitions(spark, folder).count() == written.count()
+    assert families.read_family_partitions(spark, folder).count() == before
 
 
 def test_every_catalogued_feed_exists_after_a_run(spark, sf001, scratch):
