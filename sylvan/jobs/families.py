@@ -17,10 +17,16 @@ from sylvan.sinks import files
 from sylvan.sources.tables import Backbone, read_table, scan_backbone
 
 FAMILY_KEY = "family_catalogue_id"
-EXPORT_COLUMNS = ["seq", "catalogue_id", "role", "parent_catalogue_id", "basionym_catalogue_id", "rank_string", "name_string", "authors", "status"]
+EXPORT_SCHEMA = (
+    "seq bigint, catalogue_id string, role string, parent_catalogue_id string, basionym_catalogue_id string, "
+    "rank_string string, name_string string, authors string, status string"
+)
+EXPORT_COLUMNS = [f.split(" ")[0] for f in EXPORT_SCHEMA.split(", ")]
 
 
-def fresh_families(spark: SparkSession, folder: str, max_age: dt.timedelta, now: dt.datetime | None = None) -> list[str]:
+def fresh_families(
+    spark: SparkSession, folder: str, max_age: dt.timedelta, now: dt.datetime | None = None
+) -> list[str]:
     """Families whose export under ``folder`` was written less than ``max_age`` ago."""
     now = now or dt.datetime.now()
     return [
@@ -58,8 +64,7 @@ def write_family_partitions(
 
 
 def read_family_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    schema = "seq bigint, catalogue_id string, role string, parent_catalogue_id string, basionym_catalogue_id string, rank_string string, name_string string, authors string, status string"
-    df = spark.read.options(**files.CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(folder)
+    df = spark.read.options(**files.CSV_OPTIONS).option("multiLine", "true").schema(EXPORT_SCHEMA).csv(folder)
     return df.select(
         F.regexp_extract(F.input_file_name(), FAMILY_KEY + r"=([^/]+)/", 1).alias(FAMILY_KEY), "seq", "catalogue_id"
     )
