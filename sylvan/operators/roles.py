@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylvan.plans.storage import materialize
 from sylvan.sources.tables import Backbone
 
 ACCEPTED = "accepted"
@@ -19,29 +20,37 @@ DEPRECATED = "deprecated"
 
 
 def current_ids(bb: Backbone) -> DataFrame:
-    """``(name_id, catalogue_id)`` for every name whose prescribed identifier is local."""
-    local = bb.identifiers.filter(F.col("kind") == "local").select(
-        F.col("id").alias("_ident"), F.col("value").alias("catalogue_id")
-    )
-    return bb.names.select(F.col("id").alias("name_id"), "prescribed_id").join(
-        local, F.col("prescribed_id") == F.col("_ident")
-    ).select("name_id", "catalogue_id")
+    """``(name_id, catalogue_id)`` for every name whose prescribed identifier is local.
+
+    Built once per backbone and materialised: most jobs join it, some several
+    times (own, parent and basionym IDs).
+    """
+    if "current_ids" not in bb.derived:
+        local = bb.identifiers.filter(F.col("kind") == "local").select(
+            F.col("id").alias("_ident"), F.col("value").alias("catalogue_id")
+        )
+        ids = bb.names.select(F.col("id").alias("name_id"), "prescribed_id").join(
+            local, F.col("prescribed_id") == F.col("_ident")
+        ).select("name_id", "catalogue_id")
+        bb.derived["current_ids"], _ = materialize(ids, "current-ids")
+    return bb.derived["current_ids"]
 
 
 def placements_with_role(bb: Backbone) -> DataFrame:
-    """Every placement with its role: ``(placement_id, taxon_id, name_id, role)``."""
-    accepted = bb.nodes.select(F.col("taxon_name_id").alias("_acc")).distinct()
-    return (
-        bb.placements.join(accepted, F.col("id") == F.col("_acc"), "left")
-        .select(
+    """Every placement with its role: ``(placement_id, taxon_id, name_id, role)``.
+
+    Built once per backbone and materialised.
+    """
+    if "placements_with_role" not in bb.derived:
+        accepted = bb.nodes.select(F.col("taxon_name_id").alias("_acc")).distinct()
+        placed = bb.placements.join(accepted, F.col("id") == F.col("_acc"), "left").select(
             F.col("id").alias("placement_id"),
             "taxon_id",
             "name_id",
-            F.when(F.col("_acc").isNotNull(), F.lit(ACCEPTED))
-            .otherwise(F.lit(SYNONYM))
-            .alias("role"),
+            F.when(F.col("_acc").isNotNull(), F.lit(ACCEPTED)).otherwise(F.lit(SYNONYM)).alias("role"),
         )
-    )
+        bb.derived["placements_with_role"], _ = materialize(placed, "placements")
+    return bb.derived["placements_with_role"]
 
 
 def unplaced(bb: Backbone) -> DataFrame:
