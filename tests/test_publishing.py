@@ -75,3 +75,17 @@ def test_every_catalogued_feed_exists_after_a_run(spark, sf001, scratch):
     on_disk = set(atom.existing_feeds(spark, f"{scratch}/feeds"))
     assert {r.feed for r in catalog.collect()} <= on_disk
     assert "all/all" in on_disk
+
+
+def test_html_pages_balance_their_lists(spark, sf01):
+    from pyspark.sql import functions as F
+
+    lines = exports.checklist_export_html(spark, sf01)
+    counts = lines.groupBy("request_id").agg(
+        F.sum(F.regexp_count("value", F.lit("<ul"))).alias("opened"),
+        F.sum(F.regexp_count("value", F.lit("</ul>"))).alias("closed"),
+        F.sum(F.regexp_count("value", F.lit("</html>"))).alias("ends"),
+    ).collect()
+    assert counts
+    for r in counts:
+        assert r.opened == r.closed and r.ends == 1, r
