@@ -14,12 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.llm.words import text_bytes, text_slices
 
-#: Texts of each language that are learnt from.
+#: About so many different texts of each language are learnt from.
 TEXTS_PER_LANGUAGE = 400
 #: Longest context in bytes; shorter if the table would take more than TABLE_BYTES.
 ORDER = 3
@@ -94,20 +94,20 @@ def _codes(data: np.ndarray, at: np.ndarray, order: int, classes: np.ndarray, ba
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most about ``per_language`` texts of each value of ``lang``, those with the smallest hashes.
+    """Learn from about ``per_language`` different texts of each value of ``lang``, or from all if there are fewer.
 
-    Rows with a null or empty text or a null language are left out. Only counts of
-    short byte strings reach the driver.
+    Texts are chosen by their hash: as hashes spread evenly, the limit follows
+    from the number of texts. Rows with a null or empty text or a null language
+    are left out. Only counts of short byte strings reach the driver.
     """
     rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND length(text) > 0")
     rows = rows.withColumn("h", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    limits = rows.select("lang", "h").distinct().withColumn("n", rank).where(F.col("n") <= per_language).groupBy("lang").agg(F.max("h").alias("most")).collect()
-    limits = {r.lang: r.most for r in limits}
-    if not limits:
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    if not sizes:
         return LanguageModel((), b"", b"", b"")
+    limits = {name: int(2**64 * min(1, per_language / n)) - 2**63 - 1 for name, n in sizes.items()}
     most = F.create_map(*[F.lit(x) for pair in sorted(limits.items()) for x in pair])
-    chosen = rows.where(F.col("h") <= most[F.col("lang")]).select("lang", "text")
+    chosen = rows.where(F.col("h") <= most[F.col("lang")]).dropDuplicates(["lang", "h"]).select("lang", "text")
 
     def count(batches):
         for batch in batches:
@@ -122,7 +122,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per
                 })
 
     counts = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    languages = tuple(sorted(limits))
+    languages = tuple(sorted(sizes))
     rows = pa.compute.index_in(counts["lang"], pa.array(languages)).to_numpy().astype(np.int32)
     return LanguageModel(languages, counts["gram"].to_numpy().astype(np.uint32).tobytes(), rows.tobytes(), counts["n"].to_numpy().tobytes())
 
