@@ -38,7 +38,7 @@ def title_case(word: Column) -> Column:
     cased = F.transform(
         runs,
         lambda r: F.when(
-            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
+            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(r.substr(F.lit(2), F.length(r))))
         ).otherwise(r),
     )
     return F.array_join(cased, "")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import sync
 from sylvan.operators import values as vals
+from sylvan.plans.numbering import with_global_seq
 from sylvan.plans.storage import work_dir
 from sylvan.sources.name_docs import scan_checklists
 from sylvan.sources.tables import read_table
@@ -78,9 +79,10 @@ def taxon_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def single_taxon_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Facet values of the taxa asked for by ID: here every current document's ID."""
+    """Facet values of taxa asked for by ID: here those of every 50th current document."""
     cl = scan_checklists(spark, tables)
-    return vals.single_taxon_values(cl, cl.docs.select(F.col("name_id_s").alias("name_id")))
+    numbered = with_global_seq(cl.docs.select("id", F.col("name_id_s").alias("name_id")), [F.col("id").asc()])
+    return vals.single_taxon_values(cl, numbered.where("seq % 50 = 0").select("name_id"))
 
 
 def taxon_values_index(spark: SparkSession, tables: str) -> DataFrame:

@@ -101,13 +101,14 @@ def checklist_context(cl: Checklists, targets: DataFrame, key: str = "source_id"
         .select(
             key,
             F.when(F.col("role_s") == SYNONYM, F.col("accepted_id_s")).otherwise(F.col("doc_id")).alias("anchor"),
+            (F.col("role_s") == SYNONYM).alias("by_synonym"),
         )
         .distinct()
     )
+    # the accepted name itself only joins the list through its synonyms
     lin = doc_lineage(cl).select(F.col("id").alias("_lid"), "ancestors")
-    climbed = anchors.join(lin, F.col("anchor") == F.col("_lid")).select(
-        key, F.explode(F.concat(F.array("anchor"), F.col("ancestors"))).alias("doc_id")
-    )
+    above = F.when(F.col("by_synonym"), F.concat(F.array("anchor"), F.col("ancestors"))).otherwise(F.col("ancestors"))
+    climbed = anchors.join(lin, F.col("anchor") == F.col("_lid")).select(key, F.explode(above).alias("doc_id"))
     return own.unionByName(climbed.withColumn("featured", F.lit(False))).distinct()
 
 

@@ -60,7 +60,7 @@ def external_id_lookup(bb: Backbone, prefix: str = REGISTRY_PREFIX) -> DataFrame
     Only well-formed registry LSIDs (``<prefix><digits>-<digits>``) count. A
     registry ID carried by several names yields one row per name.
     """
-    pattern = "^" + prefix.replace(".", "\\.") + "[0-9]+-[0-9]+$"
+    pattern = "^" + prefix.replace(".", "\\.") + r"[0-9]+-[0-9]+\z"
     reg = bb.identifiers.filter(
         (F.col("kind") == "registry") & F.col("value").rlike(pattern)
     ).select(F.col("name_id").alias("_rn"), F.col("value").alias("registry_id"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.operators.checklist import ACCEPTED, SYNONYM, path_order
+from sylvan.operators.checklist import ACCEPTED, SYNONYM
 from sylvan.plans.numbering import with_seq_within
 
 
@@ -43,8 +43,15 @@ def checklist_outline(rows: DataFrame, start: DataFrame, key: str = "source_id")
     the marks always balance), and ``syn_start``/``syn_end`` bracket each run of
     synonyms.
     """
+    # a synonym carries its accepted name's path, so it stands between that name and the names below it
+    is_synonym = F.col("role") == SYNONYM
+    accepted = F.when(is_synonym, F.substring("doc.accepted_id_s", 1, 14)).otherwise(F.col("catalogue_id"))
     placed = rows.filter(F.col("path").isNotNull()).withColumn(
-        "_order", path_order(F.col("path"), F.col("role"), F.col("doc.full_name_string_alpha_s"), F.col("catalogue_id"))
+        "_order",
+        F.struct(
+            F.split("doc.name_path_s", "/").alias("steps"), accepted.alias("accepted"), is_synonym.alias("is_synonym"),
+            F.coalesce("doc.full_name_string_alpha_s", F.lit("")).alias("alpha"), F.col("catalogue_id").alias("cid"),
+        ),
     )
     starts = start.select(F.col(key).alias("_sk"), F.col("catalogue_id").alias("_start"))
     anchor = placed.join(starts, (F.col(key) == F.col("_sk")) & (F.col("catalogue_id") == F.col("_start"))).select(

@@ -9,11 +9,6 @@ year becomes an integer only when it is all digits (``1753?``, ``-5``,
 
 from __future__ import annotations
 
-import csv
-import io
-import lzma
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,41 +42,5 @@ def normalize_registry(raw: DataFrame) -> DataFrame:
     )
     for c in TIMESTAMPS:
         cut = F.substring_index(F.col(c), "+", 1)
-        out = out.withColumn(c, F.try_to_timestamp(F.nullif(cut, F.lit("")), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
+        out = out.withColumn(c, F.when(cut.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), cut.try_cast("timestamp_ntz")))
     return out
-
-
-def _decode_xz(columns: list[str], chunk_rows: int):
-    """Task function: decode each xz dump file of a batch into rows of text fields."""
-
-    def decode(batches):
-        for batch in batches:
-            for content in batch["content"]:
-                with lzma.open(io.BytesIO(content), "rt", encoding="utf-8", newline="") as text:
-                    reader = csv.reader(text, delimiter="|", quotechar='"', doublequote=True)
-                    next(reader, None)
-                    rows = []
-                    for fields in reader:
-                        rows.append((fields + [None] * len(columns))[: len(columns)])
-                        if len(rows) >= chunk_rows:
-                            yield pd.DataFrame(rows, columns=columns)
-                            rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=columns)
-
-    return decode
-
-
-def scan_registry_dump_xz(
-    spark: SparkSession, path: str, columns: list[str], chunk_rows: int = 50_000
-) -> DataFrame:
-    """Read xz-compressed dump files, which Spark cannot decompress itself.
-
-    Each file is one task (xz is not splittable): its bytes are decoded as a
-    stream and parsed in chunks of ``chunk_rows`` rows, so only the compressed
-    file and one chunk are held in memory. Fields are bound by position to
-    ``columns``; missing trailing fields are NULL.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xz").load(path).select("content")
-    return files.repartition(files.count() or 1).mapInPandas(_decode_xz(list(columns), chunk_rows), schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.operators.checklist import ACCEPTED, SYNONYM, resolve_ids, source_targets
+from sylvan.operators.checklist import ACCEPTED, SYNONYM, doc_lineage, resolve_ids, source_targets
 from sylvan.operators.sync import dependency_gated_sync
 from sylvan.plans.numbering import with_global_seq
 from sylvan.sources.name_docs import Checklists
@@ -88,3 +88,29 @@ def taxon_value_documents(
         body.alias("body"),
         F.lit(released).alias("released"),
     )
+
+
+def species_counts(cl: Checklists) -> DataFrame:
+    """For every document above a species, how many species below it carry each facet value.
+
+    A species carries the values of its own taxon and of the taxa below it.
+    Columns ``taxon_id`` (the document), ``facet_value_id``, ``rank``, ``species``.
+    """
+    accepted = cl.docs.filter(F.col("role_s") == ACCEPTED).select("id", F.col("rank_s").alias("rank"))
+    species = accepted.where("rank = 'species'").select(F.col("id").alias("species_id"))
+    above = doc_lineage(cl).select("id", "ancestors")
+    marked = _taxa_of(cl, source_targets(cl)).select(F.col("taxon_doc").alias("id"), "source_id").distinct()
+    marked = marked.join(_source_values(cl), "source_id").select("id", "facet_value_id").distinct()
+    carried = (
+        marked.join(above, "id")
+        .select(F.explode(F.concat("ancestors", F.array("id"))).alias("species_id"), "facet_value_id")
+        .join(species, "species_id")
+        .distinct()
+    )
+    counts = (
+        carried.join(above, F.col("species_id") == F.col("id"))
+        .select(F.explode("ancestors").alias("taxon_id"), "facet_value_id")
+        .groupBy("taxon_id", "facet_value_id")
+        .agg(F.count(F.lit(1)).alias("species"))
+    )
+    return counts.join(accepted, F.col("taxon_id") == F.col("id")).select("taxon_id", F.col("facet_value_id").cast("bigint").alias("facet_value_id"), "rank", "species")

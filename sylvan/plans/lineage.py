@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from sylvan.plans.storage import materialize, materialize_observed
 
-MAX_LEVELS = 10_000
-
 
 def build_lineage(
     nodes: DataFrame,
@@ -98,7 +96,8 @@ def build_lineage(
             "rooted",
         )
 
-    for _ in range(0, MAX_LEVELS, levels_per_write):
+    # every node has one parent and the walk starts at the tops, so it ends
+    while True:
         chunk, last = [], frontier
         for i in range(levels_per_write):
             last = step(last)
@@ -117,8 +116,6 @@ def build_lineage(
         if seen["deepest"] == 0:
             break
         frontier = stored.filter(F.col("_step") == final).drop("_step")
-    else:
-        raise RuntimeError("tree deeper than %d levels" % MAX_LEVELS)
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

@@ -32,6 +32,7 @@ def with_global_seq(
     order: Sequence[Column],
     name: str = "seq",
     partitions: int | None = None,
+    keep_part: bool = False,
 ) -> DataFrame:
     """Add ``name`` numbering rows from 1 in ``order``, which must be a total order.
 
@@ -59,7 +60,8 @@ def with_global_seq(
         else F.lit(0).cast("long")
     )
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return ordered.withColumn(name, offset_col + local + F.lit(1)).drop(_PART, _POS)
+    numbered = ordered.withColumn(name, offset_col + local + F.lit(1)).drop(_POS)
+    return numbered if keep_part else numbered.drop(_PART)
 
 
 def with_seq_within(
@@ -75,10 +77,15 @@ def with_seq_within(
     sorted in one. The per-group minimum has one row per group.
     """
     tmp = "__global_seq"
-    numbered = with_global_seq(df, [F.col(k).asc_nulls_first() for k in keys] + list(order), tmp)
-    firsts = numbered.groupBy(*keys).agg(F.min(tmp).alias("__first"))
+    numbered = with_global_seq(df, [F.col(k).asc_nulls_first() for k in keys] + list(order), tmp, keep_part=True)
+    # joined by group and partition, so that a large group stays spread out
+    firsts = (
+        numbered.groupBy(*keys)
+        .agg(F.min(tmp).alias("__first"), F.collect_set(_PART).alias("__parts"))
+        .select(*keys, "__first", F.explode("__parts").alias(_PART))
+    )
     return (
-        numbered.join(firsts, list(keys))
+        numbered.join(firsts, [*keys, _PART])
         .withColumn(name, F.col(tmp) - F.col("__first") + F.lit(1))
-        .drop(tmp, "__first")
+        .drop(tmp, "__first", _PART)
     )

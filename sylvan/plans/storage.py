@@ -49,6 +49,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a copy made in this run deleted when the application ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     """Write ``df`` once as Parquet beside the checkpoints and read it back.
 
@@ -59,6 +65,7 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    _delete_at_exit(spark, path)
     return spark.read.parquet(path), int(obs.get["rows"])
 
 
@@ -68,4 +75,5 @@ def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataF
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     obs = Observation(f"metrics_{uuid.uuid4().hex}")
     df.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
+    _delete_at_exit(spark, path)
     return spark.read.parquet(path), dict(obs.get)

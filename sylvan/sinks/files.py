@@ -78,8 +78,12 @@ def move_single_part(spark: SparkSession, folder: str, dest: str) -> None:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     _, d = _fs(spark, dest)
     fs.mkdirs(d.getParent())
-    if not fs.rename(parts[0], d):
-        raise RuntimeError(f"could not move {parts[0]} to {dest}")
+    # replaces an earlier file of that name in one step
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    context.rename(parts[0], fs.makeQualified(d), overwrite)
     fs.delete(p, True)
 
 

@@ -8,6 +8,7 @@ line; each page's single part file is then renamed to ``sitemap_<page>.xml.gz``.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,11 @@ def page_file(page: int) -> str:
 
 
 def write_sitemaps(pages: DataFrame, folder: str, base_url: str, release_date: dt.date) -> list[int]:
-    """Write every page and the index under ``folder`` (a new folder); return the page numbers."""
+    """Write every page and the index under ``folder``; return the page numbers.
+
+    Earlier pages are replaced. Those that have no successor become empty pages
+    that the index does not list.
+    """
     spark = pages.sparkSession
     line = F.concat(
         F.lit("<url><loc>"), xml_escape(F.col("loc")), F.lit("</loc><lastmod>"),
@@ -36,9 +41,11 @@ def write_sitemaps(pages: DataFrame, folder: str, base_url: str, release_date: d
     )
     body = pages.select("page", F.col("position").alias("_pos"), line.alias("value"))
     numbers = [r[0] for r in pages.select("page").distinct().orderBy("page").collect()]
+    earlier = [re.fullmatch(r"sitemap_(\d+)\.xml\.gz", name) for name, _, _ in files.list_dir(spark, folder)]
+    written = sorted({*numbers, *(int(m[1]) for m in earlier if m)})
     frame = spark.createDataFrame(
-        [(p, -2, XML_DECL) for p in numbers] + [(p, -1, URLSET_OPEN) for p in numbers]
-        + [(p, 1 << 62, "</urlset>") for p in numbers],
+        [(p, -2, XML_DECL) for p in written] + [(p, -1, URLSET_OPEN) for p in written]
+        + [(p, 1 << 62, "</urlset>") for p in written],
         "page bigint, _pos bigint, value string",
     )
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
@@ -51,7 +58,7 @@ def write_sitemaps(pages: DataFrame, folder: str, base_url: str, release_date: d
         .option("compression", "gzip")
         .text(staging)
     )
-    for p in numbers:
+    for p in written:
         files.move_single_part(spark, f"{staging}/page={p}", f"{folder.rstrip('/')}/{page_file(p)}")
     index_lines = [XML_DECL, INDEX_OPEN] + [
         f"<sitemap><loc>{base_url.rstrip('/')}/{page_file(p)}</loc><lastmod>{release_date:%Y-%m-%d}</lastmod></sitemap>"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sylvan.sources.tables import read_table
+from sylvan.sources.tables import SCANS, read_table
 
 CURRENT_VERSION = "2025-06"
 
@@ -84,20 +84,19 @@ class Checklists:
         return self.docs.sparkSession
 
 
-_CHECKLISTS: dict[tuple[int, str, str], Checklists] = {}
+CHECKLIST_TABLES = ("name_docs", "source_scores", "data_sources", "export_requests")
 
 
-def scan_checklists(
-    spark: SparkSession, root: str, version: str = CURRENT_VERSION, fresh: bool = False
-) -> Checklists:
-    """Load the checklist inputs under ``root``; one per session, folder and version."""
-    key = (id(spark), root.rstrip("/"), version)
-    if fresh or key not in _CHECKLISTS:
-        _CHECKLISTS[key] = Checklists(
+def scan_checklists(spark: SparkSession, root: str, version: str = CURRENT_VERSION) -> Checklists:
+    """Load the checklist inputs under ``root``; jobs of a session share them until a file changes."""
+
+    def load() -> Checklists:
+        return Checklists(
             docs=scan_name_docs(spark, root, version),
             scores=read_table(spark, root, "source_scores"),
             sources=read_table(spark, root, "data_sources"),
             requests=read_table(spark, root, "export_requests"),
             version=version,
         )
-    return _CHECKLISTS[key]
+
+    return SCANS.get(spark, root, CHECKLIST_TABLES, load, version)

@@ -6,6 +6,7 @@ are lazy: Catalyst prunes the columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,21 +45,47 @@ class Backbone:
         return self.names.sparkSession
 
 
-_BACKBONES: dict[tuple[int, str], Backbone] = {}
+class Scans:
+    """Keeps what jobs of a session have read and derived while the files stay the same."""
 
+    def __init__(self):
+        self._kept: dict[tuple, tuple] = {}
 
-def scan_backbone(spark: SparkSession, root: str, fresh: bool = False) -> Backbone:
+    def get(self, spark: SparkSession, root: str, tables: Sequence[str], load: Callable[[], object], *more):
+        """The value made by ``load`` for these tables; made anew when one of their files has changed."""
+        key = (id(spark), root.rstrip("/"), *more)
+        state = _file_state(spark, root, tables)
+        if key not in self._kept or self._kept[key][0] != state:
+            self._kept[key] = (state, load())
+        return self._kept[key][1]
+
+    def forget(self) -> None:
+        """Have the next jobs read and derive everything again."""
+        self._kept.clear()
+
+
+SCANS = Scans()
+
+
+def _file_state(spark: SparkSession, root: str, tables: Sequence[str]) -> tuple:
+    """Name, size and time of every file of the tables."""
+    out = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            out += [(s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in files.listStatus(path)]
+    return tuple(out)
+
+
+def scan_backbone(spark: SparkSession, root: str) -> Backbone:
     """Load the backbone tables stored under ``root``.
 
-    Backbone folders are immutable snapshots (new data is published under a new
-    stamp), so one ``Backbone`` per session and folder is kept and the tables
-    derived from it, such as the lineage, are built once for all jobs of the
-    session. ``fresh`` forces a new one.
+    Jobs of a session share one ``Backbone``, and so the tables derived from it
+    such as the lineage, until a file of the five tables changes.
     """
-    key = (id(spark), root.rstrip("/"))
-    if fresh or key not in _BACKBONES:
-        _BACKBONES[key] = Backbone(*(read_table(spark, root, t) for t in BACKBONE_TABLES))
-    return _BACKBONES[key]
+    load = lambda: Backbone(*(read_table(spark, root, t) for t in BACKBONE_TABLES))
+    return SCANS.get(spark, root, BACKBONE_TABLES, load)
 
 
 def scan_backbone_jdbc(

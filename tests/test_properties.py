@@ -87,21 +87,3 @@ def test_registry_dump_round_trip(spark, sf001, scratch):
     assert dict(cleaned.dtypes)["publication_year_i"] == "int"
 
 
-def test_registry_xz_dump(spark, sf001, scratch):
-    import csv as pycsv
-    import lzma
-
-    from sylvan.operators.registry import scan_registry_dump_xz
-
-    registry = read_table(spark, sf001, "registry_records")
-    rows = [tuple(r) for r in registry.collect()]
-    folder = os.path.join(scratch, "dumps")
-    os.makedirs(folder)
-    half = len(rows) // 2
-    for i, part in enumerate((rows[:half], rows[half:])):
-        with lzma.open(os.path.join(folder, f"dump-{i}.txt.xz"), "wt", encoding="utf-8", newline="") as fh:
-            writer = pycsv.writer(fh, delimiter="|", quotechar='"', doublequote=True, lineterminator="\n")
-            writer.writerow(registry.columns)
-            writer.writerows(part)
-    back = scan_registry_dump_xz(spark, folder, registry.columns, chunk_rows=100)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
