@@ -23,7 +23,7 @@ from sylvan.llm.words import text_bytes, text_slices
 TEXTS_PER_LANGUAGE = 400
 #: Longest context in bytes; shorter if the table would take more than TABLE_BYTES.
 ORDER = 3
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 32 << 20
 UNKNOWN = "und"
 SCHEMA = "lang_pred string, score double"
 
@@ -65,18 +65,28 @@ class LanguageModel:
         order = ORDER
         while order > 1 and size ** (order + 1) * n * 4 > TABLE_BYTES:
             order -= 1
-        bits = np.full((n, 1, size), np.log2(size), np.float32)
-        for k in range(order + 1):
-            code = np.zeros(len(grams), np.int64)
-            for back in range(k, -1, -1):
-                code = code * size + classes[(grams >> np.uint32(8 * back)) & np.uint32(255)]
-            seen = np.zeros((n, size**k, size), np.float32)
-            np.add.at(seen.reshape(-1), rows * size ** (k + 1) + code, counts)
-            total, kinds = seen.sum(2, keepdims=True), (seen > 0).sum(2, keepdims=True)
-            shorter = np.tile(bits, (1, size if k else 1, 1))
-            escape = np.log2(np.where(kinds > 0, (total + kinds) / np.maximum(kinds, 1), 1))
-            bits = np.where(seen > 0, np.log2(np.maximum(total + kinds, 1) / np.maximum(seen, 1)), shorter + escape).astype(np.float32)
-        return classes, np.ascontiguousarray(bits.reshape(n, -1).T), order
+        table = np.empty((size ** (order + 1), n), np.float32)
+        for row in range(n):
+            own = rows == row
+            table[:, row] = _code_lengths(grams[own], counts[own], classes, size, order)
+        return classes, table, order
+
+
+def _code_lengths(grams: np.ndarray, counts: np.ndarray, classes: np.ndarray, size: int, order: int) -> np.ndarray:
+    """Bits that one language needs for every byte class after every context of ``order`` classes."""
+    bits = np.full((1, size), np.log2(size), np.float32)
+    for k in range(order + 1):
+        code = np.zeros(len(grams), np.int64)
+        for back in range(k, -1, -1):
+            code = code * size + classes[(grams >> np.uint32(8 * back)) & np.uint32(255)]
+        seen = np.bincount(code, counts, size ** (k + 1)).astype(np.float32).reshape(-1, size)
+        kinds = (seen > 0).sum(1, keepdims=True, dtype=np.float32)
+        total = np.log2(np.maximum(seen.sum(1, keepdims=True) + kinds, 1))
+        # a context that was never seen passes its byte on at no cost
+        escape = total - np.log2(np.maximum(kinds, 1))
+        shorter = np.tile(bits, (size if k else 1, 1))
+        bits = np.where(seen > 0, total - np.log2(np.maximum(seen, 1)), shorter + escape)
+    return bits.ravel()
 
 
 def _codes(data: np.ndarray, at: np.ndarray, order: int, classes: np.ndarray, base: int, blank: int) -> np.ndarray:

@@ -15,12 +15,19 @@ from functools import lru_cache
 import numpy as np
 
 #: Stretches whose ids are kept at a time.
-MAX_UNITS = 1_000_000
+MAX_UNITS = 400_000
 #: Longer stretches are not kept.
 MAX_LENGTH = 64
 _JOINED = re.compile(r" \s| \Z")
 
 
+class _Known(dict):
+    """What is kept; ``once`` holds the rest of the texts at hand."""
+
+    def __missing__(self, part: str) -> bytes:
+        return self.once[part]
+
+
 class Units:
     """Remembers the encoded form of recent stretches.
 
@@ -29,7 +36,7 @@ class Units:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.known: dict[str, bytes] = {}
+        self.known = _Known()
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of every text. A text with a space before other white space is encoded whole."""
@@ -39,18 +46,21 @@ class Units:
         return out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_UNITS:
-            self.known = {}
         # the first stretch has no space before it, so it is encoded with the whole texts
         cut = [None if _JOINED.search(text) else text.split(" ") for text in texts]
         heads = [text if parts is None else parts[0] for text, parts in zip(texts, cut, strict=True)]
         heads = self.encode(heads)
-        known, once = self.known, {}
+        known = self.known
+        known.once = once = {}
         new = list({part for parts in cut if parts for part in parts[1:] if part not in known})
-        for part, ids in zip(new, self.encode([" " + part for part in new]), strict=True):
-            (known if len(part) <= MAX_LENGTH else once)[part] = ids
-        find = known.__getitem__ if not once else lambda part: known.get(part) or once.get(part, b"")
-        return [head if parts is None else head + b"".join(map(find, parts[1:])) for head, parts in zip(heads, cut, strict=True)]
+        if len(known) >= MAX_UNITS and 2 * len(new) > sum(len(parts) for parts in cut if parts):
+            known.clear()  # texts of another kind have come
+            new = list({part for parts in cut if parts for part in parts[1:]})
+        # the first stretches seen are the frequent ones, so later ones are not kept when it is full
+        room = MAX_UNITS - len(known)
+        for k, (part, ids) in enumerate(zip(new, self.encode([" " + part for part in new]), strict=True)):
+            (known if k < room and len(part) <= MAX_LENGTH else once)[part] = ids
+        return [head if parts is None else head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, cut, strict=True)]
 
 
 @lru_cache(maxsize=1)
