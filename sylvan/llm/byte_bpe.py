@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.llm.units import Units
+from sylvan.llm.words import text_slices
 
 #: How the texts are cut before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -210,7 +211,8 @@ def encode_decode(docs: DataFrame, ranks: bytes, text: str = "text", part: int =
 
     def code(texts: pa.Array) -> pa.Array:
         coder, out = load(ranks), []
-        for ids in coder.encode_batch(texts.fill_null("").to_pylist()):
+        parts = (part.to_pylist() for _, part in text_slices(pa.record_batch({"text": texts}), "text"))
+        for ids in (ids for part in parts for ids in coder.encode_batch(part)):
             numbers = np.frombuffer(ids, "<u4").tolist()
             decoded = sha256()
             for piece in coder.decode_stream(numbers[k : k + part] for k in range(0, len(numbers), part)):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.llm.units import tokenizer_units
+from sylvan.llm.words import text_slices
 from sylvan.plans.storage import materialize
 
 #: Pieces packed together in one task. Each group leaves at most about one sequence part empty.
@@ -58,10 +59,9 @@ def pack_documents(
 
 def _pieces(batches, tokenizer: str, end: int, size: int):
     units, last = tokenizer_units(tokenizer), np.array([end], "<u4").tobytes()
-    for batch in batches:
+    for rows, texts in (part for batch in batches for part in text_slices(batch, "text")):
         out = []
-        texts = batch.column("text").fill_null("").to_pylist()
-        for doc, ids in zip(batch.column("doc_id").to_pylist(), units.encode_batch(texts), strict=True):
+        for doc, ids in zip(rows.column("doc_id").to_pylist(), units.encode_batch(texts.to_pylist()), strict=True):
             ids += last
             total = len(ids) // 4
             first = total % size or size

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.llm.units import tokenizer_units
+from sylvan.llm.words import text_slices
 from sylvan.plans.storage import materialize
 
 #: A frame is closed when it holds this many bytes of ids; longer documents have frames of their own.
@@ -126,15 +127,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int, do
         at = place = 0
         with system.open_output_stream(f"{path}/{name}", compression=None) as stream:
             writer = FrameWriter(stream)
-            for batch in batches:
+            for rows, texts in (part for batch in batches for part in text_slices(batch, "text")):
                 counts = []
-                for ids in units.encode_batch(batch.column("text").fill_null("").to_pylist()):
+                for ids in units.encode_batch(texts.to_pylist()):
                     writer.write(ids + last)
                     counts.append(len(ids) // 4 + 1)
                 n = len(counts)
                 starts = at + np.r_[0, np.cumsum(counts, dtype=np.int64)]
                 yield pa.record_batch({
-                    "doc_id": batch.column("doc_id"), "file": pa.array([name] * n, pa.string()),
+                    "doc_id": rows.column("doc_id"), "file": pa.array([name] * n, pa.string()),
                     "part": pa.array(np.full(n, task.partitionId(), np.int32)), "place": pa.array(np.arange(place, place + n)),
                     "at": pa.array(starts[:-1]), "n_tokens": pa.array(counts, pa.int64()),
                 })

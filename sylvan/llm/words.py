@@ -20,7 +20,7 @@ _SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
 _BYTES = np.random.default_rng(20240229).integers(0, 2**64, 256, np.uint64)
 _BYTES_FOLDED = _BYTES.copy()
 _BYTES_FOLDED[65:91] = _BYTES[97:123]
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 
@@ -59,7 +59,7 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch into runs of rows with a few MB of text each, at least one row.
+    """Cut a batch into runs of rows with about a MB of text each, at least one row.
 
     Yields the rows and their texts with nulls as empty texts.
     """
