@@ -26,6 +26,8 @@ from sylvan.plans.storage import materialize, materialize_observed
 
 #: Documents in one block of the search.
 BLOCK = 100
+#: Buckets of shingles for each shuffle partition; one bucket is held in memory at a time.
+BUCKETS = 4
 #: Low bits of a posting name the document inside its slice, the others the shingle.
 _DOC_BITS = np.uint64(SLICE_ROWS.bit_length() - 1)
 _FACTS = "doc_id long, n_shingles long, a long, b long"
@@ -69,7 +71,7 @@ def _profiles(docs: DataFrame, percent: int, shingle: int, doc_id: str, text: st
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     schema = f"part int, {_FACTS}, postings binary"
-    dealt = rows.mapInArrow(lambda batches: _postings(batches, shingle, parts), schema)
+    dealt = rows.mapInArrow(lambda batches: _postings(batches, shingle, BUCKETS * parts), schema)
     shared = dealt.groupBy("part").applyInArrow(lambda table: _shared(table, parts), schema)
     return shared.groupBy("part").applyInArrow(
         lambda table: _assembled(table, percent), f"{_FACTS}, tokens array<long>, n_keys int"
@@ -137,8 +139,9 @@ def _set_digest(tokens: np.ndarray, docs: np.ndarray, n: int) -> tuple[np.ndarra
 
 
 def _shared(table: pa.Table, parts: int) -> pa.Table:
-    """Count each shingle of a part and return those found twice or more to their documents."""
+    """Count each shingle of a bucket and return those found twice or more to their documents."""
     facts = table.filter(table["doc_id"].is_valid())
+    facts = facts.set_column(0, "part", pa.array(_owner_part(facts["doc_id"].to_numpy(), parts).astype(np.int32)))
     blobs = [unpack(x) for x in table["postings"].drop_null().to_pylist()]
     out_parts, out = [], []
     if blobs:

@@ -23,6 +23,8 @@ from sylvan.llm.words import deal, mix, owners, pack, rolling, text_bytes, text_
 
 #: Words in the short runs among which the minimiser is chosen.
 SHORT = 12
+#: Buckets for each shuffle partition; one bucket is held in memory at a time.
+BUCKETS = 4
 #: A minimiser is frequent if its windows' strings are more than this part of a mean bucket.
 FREQUENT = 8
 #: Bits of a window's hash that travel; its minimiser has 64 more.
@@ -64,7 +66,7 @@ def _digest(text: Column) -> Column:
 
 def repeated_spans(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Word numbers ``first`` to ``last`` (inclusive, from 0) of the repeated windows; spans may overlap."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     frequent = _frequent(rows, window, parts)
     rows = rows.withColumn("digest", _digest(F.col("text")))

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Stretches whose ids are kept at a time.
-MAX_UNITS = 250_000
+MAX_UNITS = 200_000
 #: Longer stretches are not kept.
 MAX_LENGTH = 64
 _JOINED = re.compile(r" \s| \Z")
