@@ -27,6 +27,8 @@ from sylvan.plans.storage import materialize
 
 #: A frame is closed when it holds this many bytes of ids; longer documents have frames of their own.
 FRAME_BYTES = 1 << 18
+#: Stretches of text whose ids a task remembers; about 100 MB.
+KEPT_STRETCHES = 500_000
 _SKIPPED, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _INDEX = "doc_id long, file string, part int, place long, at long, n_tokens long"
 
@@ -119,7 +121,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int, do
     rows = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches):
-        units, last = tokenizer_units(tokenizer), np.array([end], "<u4").tobytes()
+        units, last = tokenizer_units(tokenizer, KEPT_STRETCHES), np.array([end], "<u4").tobytes()
         task = TaskContext.get()
         system, path = _opened(folder)
         system.create_dir(path, recursive=True)

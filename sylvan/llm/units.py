@@ -9,18 +9,26 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
-#: Stretches whose ids are kept at a time.
+#: Stretches whose ids are kept at a time, unless a caller has memory for more.
 MAX_UNITS = 200_000
 #: Longer stretches are not kept.
 MAX_LENGTH = 64
 _JOINED = re.compile(r" \s| \Z")
 
 
+def little_endian(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers; for short lists, faster than numpy."""
+    out = array("I", ids)
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
+
+
 class _Known(dict):
     """What is kept; ``once`` holds the rest of the texts at hand."""
 
@@ -32,10 +40,11 @@ class Units:
     """Remembers the encoded form of recent stretches.
 
     ``encode`` turns a list of texts into their ids, as bytes that can be joined.
+    ``keep`` is the number of stretches remembered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = MAX_UNITS):
+        self.encode, self.keep = encode, keep
         self.known = _Known()
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -53,18 +62,18 @@ class Units:
         known = self.known
         known.once = once = {}
         new = list({part for parts in cut if parts for part in parts[1:] if part not in known})
-        if len(known) >= MAX_UNITS and 2 * len(new) > sum(len(parts) for parts in cut if parts):
+        if len(known) >= self.keep and 2 * len(new) > sum(len(parts) for parts in cut if parts):
             known.clear()  # texts of another kind have come
             new = list({part for parts in cut if parts for part in parts[1:]})
         # the first stretches seen are the frequent ones, so later ones are not kept when it is full
-        room = MAX_UNITS - len(known)
+        room = self.keep - len(known)
         for k, (part, ids) in enumerate(zip(new, self.encode([" " + part for part in new]), strict=True)):
             (known if k < room and len(part) <= MAX_LENGTH else once)[part] = ids
         return [head if parts is None else head + b"".join(map(known.__getitem__, parts[1:])) for head, parts in zip(heads, cut, strict=True)]
 
 
 @lru_cache(maxsize=1)
-def tokenizer_units(definition: str) -> Units:
+def tokenizer_units(definition: str, keep: int = MAX_UNITS) -> Units:
     """Stretches encoded by the tokenizers library, from a tokenizer's JSON text.
 
     Special tokens in a text count as ordinary text. Ids are little-endian unsigned 32-bit integers.
@@ -76,6 +85,6 @@ def tokenizer_units(definition: str) -> Units:
     tokenizer.encode_special_tokens = True
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [little_endian(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return Units(encode)
+    return Units(encode, keep)
