@@ -70,6 +70,14 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, dt.datetim
     ]
 
 
+def write_header(spark: SparkSession, dest: str, columns: Sequence[str], sep: str = ",") -> None:
+    """Write a delimited file that has a header line and no rows."""
+    fs, p = _fs(spark, dest)
+    stream = fs.create(p)
+    stream.write(bytearray((sep.join(columns) + "\n").encode()))
+    stream.close()
+
+
 def move_single_part(spark: SparkSession, folder: str, dest: str) -> None:
     """Rename the one data file Spark wrote under ``folder`` to ``dest`` and drop ``folder``."""
     fs, p = _fs(spark, folder)

@@ -3,7 +3,7 @@
 A table lives under ``<root>/<table>/``. Each snapshot is written once to
 ``versions/<stamp>/`` and never changed, so earlier dated versions stay
 readable. Promotion appends one small file to the ``_promotions`` log naming
-the version; readers take the newest entry. Appending one file is a single
+the version; readers take the entry with the highest number. Appending one file is a single
 commit, so readers see either the old or the new snapshot, never a mix, and a
 failed check simply appends nothing. Several tables promoted together share one
 log entry, so they change in one step.
@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("entry", T.StringType()),
         T.StructField("stamp", T.StringType()),
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("number", T.LongType()),
     ]
 )
 
@@ -44,19 +45,25 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def current_entry(spark: SparkSession, root: str, group: str) -> dict[str, str] | None:
-    """Table-to-version mapping of the newest promotion of ``group``, or None."""
+def _newest(spark: SparkSession, root: str, group: str) -> Row | None:
+    """The last promotion of ``group``. Entries without a number are older than all others."""
     log = _log_path(root, group)
     if not _path_exists(spark, log):
         return None
     row = (
         spark.read.schema(_LOG_SCHEMA)
         .parquet(log)
-        .orderBy(F.col("promoted_at").desc(), F.col("entry").desc())
+        .orderBy(F.desc_nulls_last("number"), F.desc("promoted_at"), F.desc("entry"))
         .limit(1)
         .collect()
     )
-    return dict(row[0]["tables"]) if row else None
+    return row[0] if row else None
+
+
+def current_entry(spark: SparkSession, root: str, group: str) -> dict[str, str] | None:
+    """Table-to-version mapping of the newest promotion of ``group``, or None."""
+    newest = _newest(spark, root, group)
+    return dict(newest["tables"]) if newest else None
 
 
 def read_published(spark: SparkSession, root: str, table: str, group: str | None = None) -> DataFrame | None:
@@ -78,8 +85,10 @@ def stage(df: DataFrame, root: str, table: str, stamp: str) -> tuple[DataFrame,
 
 def promote(spark: SparkSession, root: str, group: str, stamp: str, versions: Mapping[str, str]) -> None:
     """Make ``versions`` (table name to version folder) current, all in one step."""
+    newest = _newest(spark, root, group)
+    number = (newest["number"] or 0) + 1 if newest else 1
     entry = spark.createDataFrame(
-        [(dt.datetime.now(), uuid.uuid4().hex, stamp, dict(versions))], schema=_LOG_SCHEMA
+        [(dt.datetime.now(), uuid.uuid4().hex, stamp, dict(versions), number)], schema=_LOG_SCHEMA
     )
     entry.coalesce(1).write.mode("append").parquet(_log_path(root, group))
 

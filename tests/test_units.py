@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import gzip
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -140,6 +141,15 @@ def test_failed_gate_keeps_published_snapshot(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "t", "versions", "2025-01-01")).count() == 5
 
 
+def test_latest_promotion_wins_when_clocks_go_back(spark, scratch, monkeypatch):
+    times = iter([dt.datetime(2025, 10, 26, 2, 50), dt.datetime(2025, 10, 26, 2, 10)])
+    clock = SimpleNamespace(datetime=SimpleNamespace(now=lambda: next(times)))
+    monkeypatch.setattr(snap, "dt", clock)
+    assert snap.publish_snapshot(spark.range(5), scratch, "t", "2025-10-25", [])
+    assert snap.publish_snapshot(spark.range(6), scratch, "t", "2025-10-26", [])
+    assert snap.read_published(spark, scratch, "t").count() == 6
+
+
 def test_case_and_accent_insensitive_name_order(spark):
     from sylvan.operators.lookups import name_order
 
