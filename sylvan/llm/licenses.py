@@ -7,14 +7,14 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences of well-known licences and of the notices that name them.
+#: Sentences of well-known licences and of the notices that name them. What stands in angle brackets differs from text to text.
 SENTENCES = {
     "apache_conditions": "You may not use this file except in compliance with the License.",
     "apache_named": "Licensed under the Apache License, Version 2.0.",
     "apache_named_file": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "bsd_binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "bsd_names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd_names": "Neither the name of <the copyright holder> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "bsd_source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "cc_by_named": "Licensed under CC BY 4.0.",
     "cc_by_nc_named": "Licensed under CC BY-NC 4.0.",
@@ -24,10 +24,10 @@ SENTENCES = {
     "gpl_3_terms": "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "isc_grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "mit_grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
-    "mit_kept": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    "mit_kept": "The above copyright notice and this permission notice <(including the next paragraph)> shall be included in all copies or substantial portions of the Software.",
     "mit_named": "Released under the MIT License.",
 }
-#: Licences and the sentences that must follow each other, tried in this order; a sentence counts for one rule only.
+#: Licences and the sentences that must follow each other; where two rules begin alike, the longer one counts.
 RULES = [
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
@@ -42,32 +42,48 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc_by_nc_named"]),
     ("CC-BY-SA-4.0", ["cc_by_sa_named"]),
 ]
-#: A sentence ends at its mark, at an empty line, or at a line break before anything but a small letter.
-_END = r"(?<=[.;:!?])\s+|\n(?![a-z])"
+#: Texts without any of these words are not searched.
+_HINT = "(?i)licen[sc]e|permission|redistribut"
+#: Comment marks that are words; all others vanish with the punctuation.
+_WORD_MARKS = r"(?m)^[^\w\n]{0,20}(?:dnl|rem)\b"
+_NOT_DENIED = r"\b(?<!not )(?<!not be )(?<!never )(?<!no longer )"
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``licenses``: the licences found in each text, in the order of ``RULES``.
 
-    Sentences are compared without case, punctuation and line breaks. Null and
-    empty texts, and texts without a known sentence, get an empty list. Other
-    columns are passed on; one named ``licenses`` is replaced.
+    Only words count, not case, punctuation, line breaks, indentation, comment
+    marks or the numbers of list items, so a licence is found in any layout.
+    Null and empty texts, and texts without a known sentence, get an empty
+    list. Other columns are passed on; one named ``licenses`` is replaced.
     """
-    plain = {re.sub("[^a-z0-9]+", " ", s.lower()).strip(): name for name, s in SENTENCES.items()}
-    names = F.create_map(*[F.lit(x) for pair in plain.items() for x in pair])
-    normal = F.transform(F.split(F.coalesce(docs[text], F.lit("")), _END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    known = F.filter(normal, lambda s: s.isin(*plain))
-    found = F.concat(F.lit(","), F.array_join(F.transform(known, lambda s: F.element_at(names, s)), ",,"), F.lit(","))
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("," + ",,".join(ids) + ",").alias("ids")) for name, ids in RULES])
-    start = F.struct(found.alias("left"), F.array().cast("array<string>").alias("licenses"))
-    matched = F.aggregate(rules, start, _applied, lambda state: F.array_distinct(state["licenses"]))
-    return docs.withColumn("licenses", matched)
-
-
-def _applied(state, rule):
-    """Take the sentences of one rule out of those left, if they are there."""
-    hit = F.contains(state["left"], rule["ids"])
-    return F.struct(
-        F.when(hit, F.replace(state["left"], rule["ids"], F.lit("|"))).otherwise(state["left"]).alias("left"),
-        F.when(hit, F.array_append(state["licenses"], rule["name"])).otherwise(state["licenses"]).alias("licenses"),
-    )
+    plain = _plain(docs[text])
+    searched = F.when(docs[text].rlike(_HINT), F.array(plain)).otherwise(F.array().cast("array<string>"))
+    tests = [(name, _pattern(ids)) for name, ids in RULES]
+    # inside transform() the plain text is made once for all tests
+    found = F.transform(searched, lambda t: F.array_compact(F.array(*[F.when(t.rlike(p), F.lit(name)) for name, p in tests])))
+    return docs.withColumn("licenses", F.array_distinct(F.flatten(found)))
+
+
+def _plain(text):
+    """The words of a text in lower case, with one space between them."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), _WORD_MARKS, " "), "[^a-z0-9]+", " ")
+
+
+def _pattern(ids: list[str]) -> str:
+    """A regular expression for sentences in a row, unless a longer rule goes on from there."""
+    longer = [_sentences(other[len(ids) :]) for _, other in RULES if other[: len(ids)] == ids and len(other) > len(ids)]
+    return _NOT_DENIED + _sentences(ids) + r"\b" + "".join(f"(?!{_ITEM}{x})" for x in longer)
+
+
+#: Between two sentences: a space, or the number of a list item.
+_ITEM = r" (?:\w{1,3} )?"
+
+
+def _sentences(ids: list[str]) -> str:
+    return _ITEM.join(_sentence(SENTENCES[k]) for k in ids)
+
+
+def _sentence(sentence: str) -> str:
+    words = lambda part: re.sub("[^a-z0-9]+", " ", part.lower()).strip()
+    return r" (?:\w+ ){0,20}?".join(words(part) for part in re.split("<[^>]*>", sentence))

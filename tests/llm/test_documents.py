@@ -159,6 +159,54 @@ def test_licenses_by_their_sentences(spark):
     assert [found[k] for k in range(8)] == [[], [], [], ["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], [], ["GPL-3.0", "CC-BY-NC-4.0"]]
 
 
+#: Licence texts in their usual layouts; names and years are made up for the tests.
+BSD_FILE = """\
+Copyright (c) 2020, Example University
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+(2) Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation
+    and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the Example University nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_NOTICE = """\
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+MIT_FILE = """\
+Copyright (c) 2020 Example Author
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "dnl ", "    ", "> "])
+def test_licenses_in_their_usual_layouts(spark, mark):
+    texts = [BSD_FILE, BSD_FILE + BSD_NAMES, GPL_NOTICE, MIT_FILE, "A tool\nReleased under the MIT License\nMore", "It is not released under the MIT License."]
+    laid_out = [re.sub("^", lambda _: mark, text, flags=re.M) for text in texts]
+    found = {r.doc_id: r.licenses for r in find_licenses(table(spark, laid_out + [x.replace("\n", "\r\n") for x in laid_out])).collect()}
+    assert [found[k] for k in range(12)] == [["BSD-2-Clause"], ["BSD-3-Clause"], ["GPL-3.0-or-later"], ["MIT"], ["MIT"], []] * 2
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     for result in (near_duplicates(none), quality_rules(none), without_repeats(none), find_licenses(none)):
