@@ -207,6 +207,32 @@ def test_licenses_in_their_usual_layouts(spark, mark):
     assert [found[k] for k in range(12)] == [["BSD-2-Clause"], ["BSD-3-Clause"], ["GPL-3.0-or-later"], ["MIT"], ["MIT"], []] * 2
 
 
+def test_licenses_by_notices(spark):
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["MIT", "Apache-2.0"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0)", ["MIT", "Apache-2.0"]),
+        ("# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", ["GPL-2.0"]),
+        ("# SPDX-License-Identifier: LGPL-2.1+", ["LGPL-2.1-or-later"]),
+        ("/* SPDX-License-Identifier: GPL-3.0-or-later */", ["GPL-3.0-or-later"]),
+        ("## License\n\nBSD 3-Clause", ["BSD-3-Clause"]),
+        ('{"name": "tool",\n "license": "ISC"}', ["ISC"]),
+        ("It is released under the GNU GPLv3.", ["GPL-3.0"]),
+        ("Distributed under the terms of the GNU Affero General Public License v3.0.", ["AGPL-3.0"]),
+        (GPL_NOTICE.replace("version 3", "version 2"), ["GPL-2.0-or-later"]),
+        (GPL_NOTICE.replace("General", "Lesser General").replace("version 3", "version 2.1"), ["LGPL-2.1-or-later"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("To the extent possible under law, Example Author has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+        ("This article is distributed under the terms of the Creative Commons Attribution-NonCommercial 4.0 International License.", ["CC-BY-NC-4.0"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0.", ["CC-BY-SA-3.0"]),
+        ("Copyright (C) <year> <name of author>\n\n" + GPL_NOTICE, []),
+        ("Sold under licence. Drivers need a license. It is not licensed under the MIT License.", []),
+    ]
+    found = {r.doc_id: r.licenses for r in find_licenses(table(spark, [text for text, _ in cases])).collect()}
+    assert [(text, found[k]) for k, (text, _) in enumerate(cases)] == cases
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     for result in (near_duplicates(none), quality_rules(none), without_repeats(none), find_licenses(none)):
