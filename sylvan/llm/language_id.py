@@ -4,7 +4,8 @@ For every language a variable-order context tree over bytes is learnt. A byte
 that its longest known context has seen costs the logarithm of its share there;
 one that it has not seen costs an escape and is then coded in the next shorter
 context. The statistics stay frozen, so the code length of a byte depends on
-its context alone, and all of them fit into one table.
+its context alone. Only contexts that were seen are stored, as sorted codes, so
+their length is the same however many languages and kinds of bytes there are.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from sylvan.llm.words import text_bytes, text_slices
 
 #: About so many different texts of each language are learnt from.
 TEXTS_PER_LANGUAGE = 400
-#: Longest context in bytes; shorter if the table would take more than TABLE_BYTES.
+#: Longest context in bytes.
 ORDER = 3
-TABLE_BYTES = 32 << 20
 UNKNOWN = "und"
 SCHEMA = "lang_pred string, score double"
 
@@ -53,53 +53,61 @@ class LanguageModel:
     counts: bytes  # int64
 
     @lru_cache(maxsize=1)
-    def table(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """Class of every byte, bits by (context and byte, language), and the order."""
-        grams, rows = np.frombuffer(self.grams, np.uint32), np.frombuffer(self.rows, np.int32)
-        counts, n = np.frombuffer(self.counts, np.int64), len(self.languages)
-        known = np.unique(grams.view(np.uint8))
-        size = len(known) + 1
-        classes = np.zeros(256, np.int64)
-        classes[known] = np.arange(1, size)
-        classes = classes[_SYMBOLS]
-        order = ORDER
-        while order > 1 and size ** (order + 1) * n * 4 > TABLE_BYTES:
-            order -= 1
-        table = np.empty((size ** (order + 1), n), np.float32)
-        for row in range(n):
-            own = rows == row
-            table[:, row] = _code_lengths(grams[own], counts[own], classes, size, order)
-        return classes, table, order
-
-
-def _code_lengths(grams: np.ndarray, counts: np.ndarray, classes: np.ndarray, size: int, order: int) -> np.ndarray:
-    """Bits that one language needs for every byte class after every context of ``order`` classes."""
-    bits = np.full((1, size), np.log2(size), np.float32)
-    for k in range(order + 1):
-        code = np.zeros(len(grams), np.int64)
-        for back in range(k, -1, -1):
-            code = code * size + classes[(grams >> np.uint32(8 * back)) & np.uint32(255)]
-        seen = np.bincount(code, counts, size ** (k + 1)).astype(np.float32).reshape(-1, size)
-        kinds = (seen > 0).sum(1, keepdims=True, dtype=np.float32)
-        total = np.log2(np.maximum(seen.sum(1, keepdims=True) + kinds, 1))
+    def statistics(self) -> tuple[float, list[list[_Level]]]:
+        """Bits of a byte without any statistics, and the levels of every language from the shortest context on."""
+        grams, rows = np.frombuffer(self.grams, np.uint32).astype(np.int64), np.frombuffer(self.rows, np.int32)
+        counts = np.frombuffer(self.counts, np.int64)
+        kinds = len(np.unique(grams & 255)) + 1
+        owned = [rows == row for row in range(len(self.languages))]
+        return float(np.log2(kinds)), [[_level(grams[own], counts[own], k) for k in range(ORDER + 1)] for own in owned]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """What one language has seen after contexts of one length; codes are sorted and end with one that no text has."""
+
+    mask: int
+    grams: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def _level(grams: np.ndarray, counts: np.ndarray, length: int) -> _Level:
+    mask = (1 << 8 * (length + 1)) - 1
+    seen, inverse = np.unique(grams & mask, return_inverse=True)
+    often = np.bincount(inverse, counts, len(seen))
+    contexts, owner = np.unique(seen >> 8, return_inverse=True)
+    kinds = np.bincount(owner, minlength=len(contexts))
+    total = np.log2(np.bincount(owner, often, len(contexts)) + kinds)
+    end = np.iinfo(np.int64).max
+    return _Level(mask, np.r_[seen, end], np.r_[total[owner] - np.log2(often), 0], np.r_[contexts, end], np.r_[total - np.log2(kinds), 0])
+
+
+def _code_lengths(codes: np.ndarray, unseen: float, levels: list[_Level]) -> np.ndarray:
+    """Bits that one language needs for each of the sorted codes, a byte with its context."""
+    bits = np.full(len(codes), unseen)
+    for level in levels:
+        own = codes & level.mask
+        at = np.searchsorted(level.contexts, own >> 8)
         # a context that was never seen passes its byte on at no cost
-        escape = total - np.log2(np.maximum(kinds, 1))
-        shorter = np.tile(bits, (size if k else 1, 1))
-        bits = np.where(seen > 0, total - np.log2(np.maximum(seen, 1)), shorter + escape)
-    return bits.ravel()
-
-
-def _codes(data: np.ndarray, at: np.ndarray, order: int, classes: np.ndarray, base: int, blank: int) -> np.ndarray:
-    """Number of every byte with its context; contexts at a text's start are filled with blanks."""
-    own = classes[data]
-    code = np.zeros(len(own), np.int64)
-    for back in range(order, -1, -1):
-        part = np.full(len(own), blank, np.int64)
+        bits += np.where(level.contexts[at] == own >> 8, level.escapes[at], 0)
+        at = np.searchsorted(level.grams, own)
+        bits = np.where(level.grams[at] == own, level.bits[at], bits)
+    return bits
+
+
+def _codes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Every byte with the ORDER bytes before it as one number; contexts at a text's start are filled with blanks."""
+    own = _SYMBOLS[data]
+    code = np.zeros(len(own), np.uint32)
+    for back in range(ORDER, -1, -1):
+        part = np.full(len(own), ord(" "), np.uint8)
         part[back:] = own[: len(own) - back]
         for place in range(back):  # the first bytes of a text do not see the text before
             first = at[:-1] + place
-            part[first[first < at[1:]]] = blank
-        code = code * base + part
+            part[first[first < at[1:]]] = ord(" ")
+        code = code << np.uint32(8) | part
     return code
 
 
@@ -124,7 +132,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", per
             for part, texts in text_slices(batch, "text"):
                 data, at = text_bytes(texts)
                 names = part.column("lang").dictionary_encode()
-                codes = _codes(data, at, ORDER, _SYMBOLS.astype(np.int64), 256, ord(" "))
+                codes = _codes(data, at).astype(np.int64)
                 owner = np.repeat(names.indices.to_numpy().astype(np.int64), np.diff(at))
                 keys, n = np.unique(owner << 32 | codes, return_counts=True)
                 yield pa.record_batch({
@@ -162,11 +170,13 @@ def _judged(texts: pa.Array, model: LanguageModel) -> pa.Array:
     data, at = text_bytes(texts)
     if not model.languages or not len(data):
         return _answer([UNKNOWN] * n, np.zeros(n))
-    classes, bits, order = model.table()
-    codes = _codes(data, at, order, classes, int(classes.max()) + 1, int(classes[32]))
+    unseen, languages = model.statistics()
+    codes, inverse = np.unique(_codes(data, at), return_inverse=True)
+    codes = codes.astype(np.int64)
     filled = np.flatnonzero(np.diff(at))
-    cost = np.zeros((n, len(model.languages)))
-    cost[filled] = np.add.reduceat(bits[codes], at[filled], axis=0, dtype=np.float64)
+    cost = np.zeros((n, len(languages)))
+    for row, levels in enumerate(languages):
+        cost[filled, row] = np.add.reduceat(_code_lengths(codes, unseen, levels)[inverse], at[filled])
     letters = np.r_[0, np.cumsum(_LETTER[data])]
     written = letters[at[1:]] > letters[at[:-1]]
     for k in np.flatnonzero(~written & (np.diff(at) > 0)):

@@ -148,6 +148,17 @@ def test_language_on_held_out_texts(spark):
     assert identify_language(odd, learn_languages(learnt.limit(0))).where("language.lang_pred <> 'und'").count() == 0
 
 
+def test_close_languages_among_many_scripts(spark):
+    draw = Random(4)
+    # invented languages: the first two have the same pairs of letters and differ in longer strings only
+    words_of = {"aa": ["abc", "dbe"], "bb": ["abe", "dbc"]}
+    for k in range(6):
+        words_of[f"other{k}"] = ["".join(map(chr, draw.choices([*range(97, 123), *range(0xC0, 0x7B0), *range(0x4E00, 0x9FA0)], k=4))) for _ in range(300)]
+    rows = [(" ".join(draw.choices(own, k=12)), lang) for lang, own in words_of.items() for _ in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert identify_language(docs, learn_languages(docs)).where("language.lang_pred <> lang").count() == 0
+
+
 def test_licenses_by_their_sentences(spark):
     bsd = [SENTENCES[k] for k in ("bsd_grant", "bsd_source", "bsd_binary")]
     texts = [
