@@ -23,11 +23,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.llm.units import Units
+from sylvan.llm.units import SPLIT, Units
 from sylvan.llm.words import text_slices
 
-#: How the texts are cut before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: States kept by one task's transducer; when there are more, it starts afresh.
 MAX_STATES = 250_000
 SCHEMA = "n_tokens long, ids_sha256 string, decoded_sha256 string"

@@ -12,10 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.llm.alignment import align_tokenizers
 from sylvan.llm.byte_bpe import encode_decode
+from sylvan.llm.divergence import source_divergence
 from sylvan.llm.jaccard_join import near_duplicates
 from sylvan.llm.language_id import identify_language, learn_languages
 from sylvan.llm.licenses import find_licenses
+from sylvan.llm.neighbours import nearest
 from sylvan.llm.packing import pack_documents
 from sylvan.llm.quality import quality_rules
 from sylvan.llm.substring_dedup import without_repeats
@@ -94,3 +97,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = learn_languages(docs.where(~held_out))
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def source_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words depart from the other sources and from its language."""
+    return source_divergence(_documents(spark, folder))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a sentencepiece model lie over each other in every document."""
+    byte_level, pieces = tokenizer_file("byte_bpe_50k.json").read_text(), tokenizer_file("piece_bpe_32k.model").read_bytes()
+    aligned = align_tokenizers(_documents(spark, folder), byte_level, pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
