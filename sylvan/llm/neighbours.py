@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 SHARD = 1 << 16
 QUERIES = 1 << 14
 #: Random directions, and the share of their windows that a vector must lie in.
-DIRECTIONS = 64
+DIRECTIONS = 16
 THRESHOLD = 0.6
 #: The chance that a vector as near as the last one returned has been compared.
-FOUND = 0.95
+FOUND = 0.9
 #: How much wider the windows are at each step.
 GROWTH = 1.25
 STEPS = 16
@@ -123,6 +123,9 @@ class CollisionIndex:
                 # a distance follows from the inner product, as both vectors have the same length
                 stops = [self.length * size * (1 - (reach * width / self.length) ** 2 / 2) for width in widths]
                 rows, scores = self._compared(query, self.ids == own, windows[..., q].tolist(), stops, enough, k)
+                if len(rows) > k:  # leave those whose place rounding may decide
+                    rows = rows[scores >= np.partition(scores, len(scores) - k)[len(scores) - k] - 1e-9 * self.length * size]
+                scores = (self.matrix[rows] * query).sum(axis=1)  # the same for equal vectors
                 best = np.lexsort((self.ids[rows], -scores))[:k]
                 out.append((self.ids[rows[best]], scores[best]))
         return out
@@ -130,7 +133,7 @@ class CollisionIndex:
     def _compared(
         self, query: np.ndarray, done: np.ndarray, windows: list, stops: list[float], enough: int, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that lie in ``enough`` windows, and their inner products; windows grow until ``k`` reach the stop of their width."""
+        """Rows that lie in ``enough`` windows, and their rounded inner products; windows grow until ``k`` reach the stop of their width."""
         hits = np.zeros(len(done), np.int32)
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         seen = [(low, low) for low, _ in windows[0]]
@@ -144,7 +147,7 @@ class CollisionIndex:
             new = np.flatnonzero(~done & (hits >= enough)) if window else np.flatnonzero(~done)
             done[new] = True
             rows = np.concatenate([rows, new])
-            scores = np.concatenate([scores, (self.matrix[new] * query).sum(axis=1)])
+            scores = np.concatenate([scores, self.matrix[new] @ query])
             if window and len(rows) >= k and np.partition(scores, len(scores) - k)[len(scores) - k] >= stop:
                 break
         return rows, scores
