@@ -13,12 +13,11 @@ from collections import defaultdict
 from itertools import combinations
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.llm.units import tokenizer_units
+from sylvan.llm.units import byte_level_encoder, little_endian
 from sylvan.llm.words import text_slices
 from sylvan.plans.storage import materialize
 
@@ -36,7 +35,7 @@ def pack_documents(
 ) -> DataFrame:
     """Pack the tokens of all documents, each closed by ``end``, into few sequences of at most ``size``.
 
-    ``tokenizer`` is the JSON text of a tokenizer. Returns one row per piece:
+    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer. Returns one row per piece:
     ``doc_id``; ``piece`` from 0; ``start``, its document's ids before it;
     ``length``; ``ids_crc32`` of its ids as little-endian unsigned 32-bit
     integers; ``sequence_id``; and ``offset``, its place there, without gaps.
@@ -58,11 +57,11 @@ def pack_documents(
 
 
 def _pieces(batches, tokenizer: str, end: int, size: int):
-    units, last = tokenizer_units(tokenizer), np.array([end], "<u4").tobytes()
+    encode, _ = byte_level_encoder(tokenizer)
     for rows, texts in (part for batch in batches for part in text_slices(batch, "text")):
         out = []
-        for doc, ids in zip(rows.column("doc_id").to_pylist(), units.encode_batch(texts.to_pylist()), strict=True):
-            ids += last
+        for doc, text in zip(rows.column("doc_id").to_pylist(), texts.to_pylist(), strict=True):
+            ids = little_endian([*encode(text), end])
             total = len(ids) // 4
             first = total % size or size
             cuts = [0, *range(first, total + 1, size)]

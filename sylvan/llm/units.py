@@ -15,10 +15,14 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+
 #: How byte-level BPE cuts texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stretches whose ids are kept at a time, unless a caller has memory for more.
 MAX_UNITS = 200_000
+#: Stretches encoded as one text.
+JOINED = 64
 #: Longer stretches are not kept.
 MAX_LENGTH = 64
 _JOINED = re.compile(r" \s| \Z")
@@ -87,8 +91,24 @@ def tokenizer_units(definition: str, keep: int = MAX_UNITS) -> Units:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
+    special = {token["content"]: token["id"] for token in json.loads(definition)["added_tokens"] if not token["normalized"]}
+    between, mark = next(iter(special.items()), ("", -1))
+    joining = Tokenizer.from_str(definition)
+
     def encode(texts: list[str]) -> list[bytes]:
-        return [little_endian(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out: list[bytes] = []
+        for first in range(0, len(texts), JOINED):
+            some = texts[first : first + JOINED]
+            # many short texts cost less as one, with a special token between them that nothing merges with
+            whole = between.join(some)
+            if between and sum(map(whole.count, special)) == len(some) - 1:
+                ids = np.array(joining.encode_batch_fast([whole], add_special_tokens=False)[0].ids, "<u4")
+                cuts = np.flatnonzero(ids == mark).tolist()
+                data = ids.tobytes()
+                out += [data[4 * a : 4 * b] for a, b in zip([0, *[x + 1 for x in cuts]], [*cuts, len(ids)], strict=True)]
+            else:
+                out += [little_endian(x.ids) for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return out
 
     return Units(encode, keep)
 
