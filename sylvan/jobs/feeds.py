@@ -3,51 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sylvan.operators import hierarchy as h
 from sylvan.operators.lookups import DEFAULT_BASE_URL
 from sylvan.plans.storage import work_dir
 from sylvan.sinks import atom
+from sylvan.sinks.site import current_files
 from sylvan.sources.tables import scan_backbone
 
 FEED_BASE_URL = DEFAULT_BASE_URL
 
 
 def publish_change_feeds(spark: SparkSession, tables: str, folder: str) -> DataFrame:
-    """Daily feed run: write changed feeds, create missing empty ones, write the catalogue page.
+    """Daily feed run: publish changed feeds, missing empty ones and the catalogue page under ``folder``.
 
     Returns the feed catalogue as it was before the empty feeds were created.
     """
     bb = scan_backbone(spark, tables)
-    changes = h.change_feed(bb)
-    feeds_dir = f"{folder.rstrip('/')}/feeds"
-    atom.write_atom_feeds(changes, feeds_dir, h.DEFAULT_AS_OF, FEED_BASE_URL)
-    catalog = atom.feed_catalog(h.order_family_index(bb), atom.existing_feeds(spark, feeds_dir))
-    rows = catalog.collect()
-    missing = [tuple(r["feed"].split("/", 1)) for r in rows if r["needs_empty_feed"]]
-    atom.write_empty_feeds(spark, missing, feeds_dir, h.DEFAULT_AS_OF, FEED_BASE_URL)
-    atom.write_catalog_page(catalog, f"{folder.rstrip('/')}/index.html", FEED_BASE_URL)
-    return spark.createDataFrame(rows, catalog.schema)
+    return atom.publish_feeds(h.change_feed(bb), h.order_family_index(bb), folder, h.DEFAULT_AS_OF, FEED_BASE_URL)
 
 
 def change_feed_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the feeds into a new folder and read every entry back."""
     folder = work_dir(spark, "feeds")
     publish_change_feeds(spark, tables, folder)
-    return atom.read_feed_entries(spark, f"{folder}/feeds")
+    return atom.read_feed_entries(spark, folder)
 
 
 def write_atom_feeds(spark: SparkSession, tables: str) -> DataFrame:
-    """Render the change feed as Atom files in a new folder and read the entries back."""
+    """Render the change feed as Atom files and list them: ``file``, its entries and its bytes."""
     folder = work_dir(spark, "atom")
-    atom.write_atom_feeds(h.change_feed(scan_backbone(spark, tables)), folder, h.DEFAULT_AS_OF, FEED_BASE_URL)
-    return atom.read_feed_entries(spark, folder)
+    publish_change_feeds(spark, tables, folder)
+    return current_files(spark, folder).where(F.col("file").endswith(".xml")).select("file", "rows", "bytes")
 
 
 def feed_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """The feed catalogue against the feeds that one publication run wrote."""
-    folder = work_dir(spark, "feeds")
-    feeds_dir = f"{folder}/feeds"
-    bb = scan_backbone(spark, tables)
-    atom.write_atom_feeds(h.change_feed(bb), feeds_dir, h.DEFAULT_AS_OF, FEED_BASE_URL)
-    return atom.feed_catalog(h.order_family_index(bb), atom.existing_feeds(spark, feeds_dir))
+    return publish_change_feeds(spark, tables, work_dir(spark, "feeds"))

@@ -55,6 +55,12 @@ def _delete_at_exit(spark: SparkSession, path: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
 
 
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the caller made in the same run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     """Write ``df`` once as Parquet beside the checkpoints and read it back.
 

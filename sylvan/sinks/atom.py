@@ -1,29 +1,34 @@
 """Atom change feeds, one file per feed, and the catalogue of feeds.
 
 Every change goes to three feeds: its order and family, its order, and the
-global one; a missing order or family is called ``unplaced``. Feeds are written
-as partitions ``feed_group=<order>/feed_name=<family or order>`` with dynamic partition
-overwrite, so a feed without new entries keeps its old file. The global feed
-holds every recent change and is written by one task; recent changes are a
-bounded window, not the whole catalogue.
+global one; a missing order or family is called ``unplaced``. A feed's file is
+``feeds/<order>/<family>.xml``; ``index.html`` links to all of them. A run writes
+the feeds with new entries, and empty ones where a known order or family has
+none yet; all others stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylvan.functions.text import safe_file_name, xml_escape, xml_unescape
 from sylvan.functions.time import iso_z
-from sylvan.sinks import files
-from sylvan.functions.text import xml_escape, xml_unescape
+from sylvan.plans.storage import materialize
+from sylvan.sinks.site import current_files, current_folder, publish_site
 from sylvan.sinks.sitemaps import XML_DECL
 
 UNPLACED = "unplaced"
 ALL = "all"
 ATOM_NS = "http://www.w3.org/2005/Atom"
+CATALOGUE = "index.html"
+
+
+def feed_file(group: Column, name: Column) -> Column:
+    """The address of a feed."""
+    return F.concat(F.lit("feeds/"), safe_file_name(group), F.lit("/"), safe_file_name(name), F.lit(".xml"))
 
 
 def feed_keys(changes: DataFrame) -> DataFrame:
@@ -63,119 +68,73 @@ def entry_line(base_url: str) -> Column:
     )
 
 
-def _frame_lines(spark: SparkSession, feeds: list[tuple[str, str]], as_of: dt.datetime, base_url: str) -> DataFrame:
-    rows = []
-    stamp = as_of.strftime("%Y-%m-%dT%H:%M:%SZ")
-    for group, name in feeds:
-        title = "All changes" if group == ALL else f"Changes in {group} / {name}"
-        head = (
-            f'<feed xmlns="{ATOM_NS}"><title>{_esc(title)}</title>'
-            f"<id>{_esc(base_url.rstrip('/'))}/feeds/{_esc(group)}/{_esc(name)}</id><updated>{stamp}</updated>"
-        )
-        rows += [(group, name, 0, XML_DECL), (group, name, 1, head), (group, name, 3, "</feed>")]
-    return spark.createDataFrame(rows, "feed_group string, feed_name string, _section int, value string")
-
-
-def _esc(text: str) -> str:
-    return (
-        text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;").replace("'", "&apos;")
+def feed_frames(feeds: DataFrame, as_of: dt.datetime, base_url: str) -> DataFrame:
+    """The first and last lines of each feed (``feed_group``, ``feed_name``), for ``write_named``."""
+    group, name = F.col("feed_group"), F.col("feed_name")
+    title = F.when(group == ALL, "All changes").otherwise(F.concat(F.lit("Changes in "), group, F.lit(" / "), name))
+    file = feed_file(group, name)
+    head = F.concat(
+        F.lit(f'{XML_DECL}\n<feed xmlns="{ATOM_NS}"><title>'), _text(title), F.lit("</title><id>"),
+        xml_escape(F.concat(F.lit(base_url.rstrip("/") + "/"), file)), F.lit(f"</id><updated>{as_of:%Y-%m-%dT%H:%M:%SZ}</updated>"),
     )
+    return feeds.select(file.alias("file"), head.alias("head"), F.lit("</feed>").alias("foot"))
 
 
-def write_atom_feeds(changes: DataFrame, folder: str, as_of: dt.datetime, base_url: str) -> list[tuple[str, str]]:
-    """Write one Atom file per feed with entries newest first; return the feeds written."""
+def publish_feeds(changes: DataFrame, index: DataFrame, root: str, as_of: dt.datetime, base_url: str) -> DataFrame:
+    """Publish the feeds of ``changes`` and the catalogue page under ``root``; entries stand newest first.
+
+    ``index`` is ``order_family_index``. Returns the catalogue as it was before
+    this run made empty feeds, with those of ``changes`` in place.
+    """
     spark = changes.sparkSession
     keyed = feed_keys(changes)
-    feeds = [(r[0], r[1]) for r in keyed.select("feed_group", "feed_name").distinct().collect()]
     entries = keyed.select(
-        "feed_group", "feed_name", F.lit(2).alias("_section"), F.col("modified").alias("_mod"),
-        F.col("catalogue_id").alias("_cid"), entry_line(base_url).alias("value"),
-    )
-    frame = _frame_lines(spark, feeds, as_of, base_url).select(
-        "feed_group", "feed_name", "_section", F.lit(None).cast("timestamp_ntz").alias("_mod"),
-        F.lit(None).cast("string").alias("_cid"), "value",
+        feed_file(F.col("feed_group"), F.col("feed_name")).alias("file"), "modified", F.col("catalogue_id").alias("item"),
+        entry_line(base_url).alias("value"),
     )
-    (
-        entries.unionByName(frame)
-        .repartition("feed_group", "feed_name")
-        .sortWithinPartitions("feed_group", "feed_name", "_section", F.col("_mod").desc(), "_cid")
-        .select("feed_group", "feed_name", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_group", "feed_name")
-        .text(folder)
-    )
-    return feeds
-
-
-def existing_feeds(spark: SparkSession, folder: str) -> list[str]:
-    """``<group>/<name>`` of every feed already written under ``folder``."""
-    out = []
-    for group, is_dir, _ in files.list_dir(spark, folder):
-        if is_dir and group.startswith("feed_group="):
-            for name, sub_dir, _ in files.list_dir(spark, f"{folder.rstrip('/')}/{group}"):
-                if sub_dir and name.startswith("feed_name="):
-                    out.append(unquote(f"{group[11:]}/{name[10:]}"))
-    return out
-
-
-def write_empty_feeds(spark: SparkSession, feeds: list[tuple[str, str]], folder: str, as_of: dt.datetime, base_url: str) -> None:
-    """Create feeds with no entries (only where none exists: callers pass those)."""
-    if not feeds:
-        return
-    (
-        _frame_lines(spark, feeds, as_of, base_url)
-        .repartition("feed_group", "feed_name")
-        .sortWithinPartitions("feed_group", "feed_name", "_section")
-        .select("feed_group", "feed_name", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_group", "feed_name")
-        .text(folder)
+    changed = keyed.select("feed_group", "feed_name").distinct()
+    present = current_files(spark, root).select("file").unionByName(changed.select(feed_file(F.col("feed_group"), F.col("feed_name")).alias("file")))
+    catalog, _ = materialize(feed_catalog(index, present.distinct()), "feed-catalog")
+    missing = catalog.where("needs_empty_feed").select(F.col("order").alias("feed_group"), F.col("family").alias("feed_name"))
+    frames = feed_frames(changed.unionByName(missing), as_of, base_url)
+    every = frames.select("file").unionByName(present).unionByName(catalog.select(feed_file(F.col("order"), F.col("family")).alias("file")))
+    every = every.where(F.col("file").startswith("feeds/")).distinct()
+    shown = F.regexp_extract("file", r"feeds/(.*)\.xml", 1)
+    links = every.select(
+        F.lit(CATALOGUE).alias("file"), F.lit(None).cast("timestamp_ntz").alias("modified"), shown.alias("item"),
+        F.concat(F.lit('<li><a href="'), xml_escape(_href(F.col("file"))), F.lit('">'), xml_escape(shown), F.lit("</a></li>")).alias("value"),
     )
+    page = ('<!DOCTYPE html>\n<html lang="en"><head><meta charset="utf-8"><title>Change feeds</title></head><body><ul>', "</ul></body></html>")
+    frames = frames.unionByName(spark.createDataFrame([(CATALOGUE, *page)], frames.schema))
+    publish_site(root, f"{as_of:%Y-%m-%d}", entries.unionByName(links), [F.col("modified").desc(), F.col("item")], frames, keep_others=True)
+    return catalog
 
 
-def read_feed_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """``(feed, catalogue_id, modified)`` of every entry in every feed under ``folder``."""
-    lines = spark.read.text(folder).filter(F.col("value").startswith("<entry>"))
-    path = F.input_file_name()
-    feed = F.concat(
-        F.regexp_extract(path, r"feed_group=([^/]+)/", 1), F.lit("/"), F.regexp_extract(path, r"feed_name=([^/]+)/", 1)
-    )
-    return lines.select(
-        F.url_decode(feed).alias("feed"),
-        F.regexp_extract(xml_unescape(F.regexp_extract("value", "<id>(.*?)</id>", 1)), r"([^/]+)$", 1).alias("catalogue_id"),
-        F.to_timestamp_ntz(F.regexp_extract("value", "<updated>(.*?)</updated>", 1), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).alias(
-            "modified"
-        ),
+def _href(address: Column) -> Column:
+    """An address as a link: percent-encoded, with its slashes."""
+    return F.replace(F.replace(F.url_encode(address), F.lit("%2F"), F.lit("/")), F.lit("+"), F.lit("%20"))
+
+
+def read_feed_entries(spark: SparkSession, root: str) -> DataFrame:
+    """``(feed, catalogue_id, modified)`` of every entry in every published feed."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(f"{current_folder(spark, root)}/feeds")
+    field = lambda tag: F.regexp_extract("value", f"<{tag}>(.*?)</{tag}>", 1)
+    return lines.where(F.col("value").startswith("<entry>")).select(
+        F.url_decode(F.regexp_extract(F.input_file_name(), r"/feeds/([^/]+/[^/]+)\.xml$", 1)).alias("feed"),
+        F.regexp_extract(xml_unescape(field("id")), r"([^/]+)$", 1).alias("catalogue_id"),
+        F.to_timestamp_ntz(field("updated"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).alias("modified"),
     )
 
 
-def feed_catalog(index: DataFrame, existing: list[str]) -> DataFrame:
+def feed_catalog(index: DataFrame, present: DataFrame) -> DataFrame:
     """A feed for every known (order, family) pair and every order, and whether it must be created empty.
 
-    ``index`` is ``order_family_index``; ``existing`` lists the feeds on disk.
+    ``index`` is ``order_family_index``; ``present`` has the addresses (``file``) of the feeds that exist.
     """
-    spark = index.sparkSession
     o = F.coalesce(F.col("order"), F.lit(UNPLACED))
     fam = index.select(o.alias("order"), F.coalesce(F.col("family"), F.lit(UNPLACED)).alias("family"))
-    orders = index.select(o.alias("order"), o.alias("family"))
-    feeds = fam.unionByName(orders).distinct().withColumn("feed", F.concat_ws("/", "order", "family"))
-    have = spark.createDataFrame([(f,) for f in existing], "feed string")
-    return feeds.join(have.withColumn("_have", F.lit(True)), "feed", "left").select(
+    feeds = fam.unionByName(index.select(o.alias("order"), o.alias("family"))).distinct()
+    feeds = feeds.select(F.concat_ws("/", "order", "family").alias("feed"), "order", "family", feed_file(F.col("order"), F.col("family")).alias("file"))
+    return feeds.join(present.select("file", F.lit(True).alias("_have")), "file", "left").select(
         "feed", "order", "family", F.col("_have").isNull().alias("needs_empty_feed")
     )
-
-
-def write_catalog_page(catalog: DataFrame, dest: str, base_url: str) -> None:
-    """An HTML page linking every feed, ordered by feed path."""
-    link = F.concat(F.lit(base_url.rstrip("/") + "/feeds/"), F.col("feed"))
-    item = F.concat(F.lit('<li><a href="'), xml_escape(link), F.lit('">'), xml_escape(F.col("feed")), F.lit("</a></li>"))
-    spark = catalog.sparkSession
-    frame = spark.createDataFrame(
-        [(0, "", "<!DOCTYPE html><html><head><meta charset=\"utf-8\"><title>Change feeds</title></head><body><ul>"),
-         (2, "", "</ul></body></html>")],
-        "_section int, feed string, value string",
-    )
-    lines = catalog.select(F.lit(1).alias("_section"), "feed", item.alias("value")).unionByName(frame)
-    files.write_text_file(lines, dest, [F.col("_section"), F.col("feed")])

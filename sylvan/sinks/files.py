@@ -1,9 +1,7 @@
 """Delimited files with fixed names, and descriptions of published files.
 
-Spark writes a folder of part files; publication needs one file with a fixed
-name. The frame is sorted (or numbered) in a distributed way first, then
-streamed through one writer task and the single part file is renamed into
-place. The staging folder is one this module created in the same call.
+Rows are sorted, formatted and compressed in parallel and joined into one file
+with a fixed name (see ``named``).
 """
 
 from __future__ import annotations
@@ -12,10 +10,12 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sylvan.sinks.named import write_named
+
 # Options that make Spark's CSV writer round-trip with a standard reader:
 # quotes doubled, no trimming, NULL as an empty field, '\n' line ends.
 CSV_OPTIONS = {
@@ -95,6 +95,12 @@ def move_single_part(spark: SparkSession, folder: str, dest: str) -> None:
     fs.delete(p, True)
 
 
+def delimited_lines(df: DataFrame, sep: str = ",") -> tuple[Column, str]:
+    """Each row of ``df`` as a delimited line, and the header line."""
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding", "lineSep")}
+    return F.to_csv(F.struct(*(F.col(f"`{c}`") for c in df.columns)), options | {"emptyValue": '""', "sep": sep}), sep.join(df.columns)
+
+
 def write_delimited(
     df: DataFrame,
     dest: str,
@@ -106,25 +112,18 @@ def write_delimited(
 
     ``order`` sorts the rows first (distributed, by range partitioning); without
     it the frame's own partition order is kept, which suits frames numbered by
-    ``with_global_seq``. The count is observed while writing.
+    ``with_global_seq``. Rows are formatted and compressed in parallel. A gzip file's
+    name must end in ``.gz``.
     """
-    spark = df.sparkSession
-    staging = f"{dest}._staging-{uuid.uuid4().hex}"
+    if (compression == "gzip") != dest.endswith(".gz"):
+        raise ValueError(f"{dest} does not fit the compression {compression}")
+    folder, name = dest.rsplit("/", 1)
+    value, header = delimited_lines(df, sep)
     if order:
-        df = df.orderBy(*order)
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .coalesce(1)
-        .write.options(**CSV_OPTIONS)
-        .option("emptyValue", '""')
-        .option("sep", sep)
-    )
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.csv(staging)
-    move_single_part(spark, staging, dest)
-    return int(obs.get["rows"])
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    frame = df.sparkSession.createDataFrame([(name, header, None)], "file string, head string, foot string")
+    written = write_named(df.select(F.lit(name).alias("file"), value.alias("value")), folder, frames=frame)
+    return written.first()["rows"]
 
 
 def read_delimited(
@@ -177,23 +176,3 @@ def write_manifest(spark: SparkSession, entries: list[tuple], folder: str) -> Da
     manifest.coalesce(1).write.json(staging)
     move_single_part(spark, staging, f"{folder.rstrip('/')}/manifest.json")
     return manifest
-
-
-def delete_if_empty(spark: SparkSession, folder: str) -> None:
-    """Remove a staging folder this module created once only Spark's markers are left in it."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return
-    left = [s.getPath().getName() for s in fs.listStatus(p)]
-    if all(n.startswith("_") or n.startswith(".") or n.startswith("page=") for n in left):
-        fs.delete(p, True)
-
-
-def write_text_file(lines: DataFrame, dest: str, order: Sequence[Column], compression: str | None = None) -> None:
-    """Write the ``value`` column of ``lines`` in ``order`` as one text file ``dest``."""
-    staging = f"{dest}._staging-{uuid.uuid4().hex}"
-    writer = lines.orderBy(*order).select("value").coalesce(1).write
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(staging)
-    move_single_part(lines.sparkSession, staging, dest)

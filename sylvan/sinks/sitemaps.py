@@ -1,21 +1,14 @@
-"""Sitemap files: one gzip XML ``urlset`` per page and a ``sitemapindex`` of them.
-
-Pages are written in parallel, one task per page (a page holds at most the page
-size of URLs), each as header line, URL lines in position order and footer
-line; each page's single part file is then renamed to ``sitemap_<page>.xml.gz``.
-"""
+"""Sitemap files: one gzip XML ``urlset`` per page and a ``sitemapindex`` of them."""
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.functions.text import xml_escape, xml_unescape
-from sylvan.sinks import files
+from sylvan.sinks.site import current_folder, publish_site
 
 URLSET_OPEN = '<urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
 INDEX_OPEN = '<sitemapindex xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
@@ -23,72 +16,37 @@ XML_DECL = '<?xml version="1.0" encoding="UTF-8"?>'
 INDEX_FILE = "sitemap_index.xml"
 
 
-def page_file(page: int) -> str:
-    return f"sitemap_{page}.xml.gz"
-
-
-def write_sitemaps(pages: DataFrame, folder: str, base_url: str, release_date: dt.date) -> list[int]:
-    """Write every page and the index under ``folder``; return the page numbers.
-
-    Earlier pages are replaced. Those that have no successor become empty pages
-    that the index does not list.
-    """
-    spark = pages.sparkSession
-    line = F.concat(
-        F.lit("<url><loc>"), xml_escape(F.col("loc")), F.lit("</loc><lastmod>"),
-        F.date_format("lastmod", "yyyy-MM-dd"), F.lit("</lastmod><changefreq>"),
-        F.col("changefreq"), F.lit("</changefreq></url>"),
-    )
-    body = pages.select("page", F.col("position").alias("_pos"), line.alias("value"))
-    numbers = [r[0] for r in pages.select("page").distinct().orderBy("page").collect()]
-    earlier = [re.fullmatch(r"sitemap_(\d+)\.xml\.gz", name) for name, _, _ in files.list_dir(spark, folder)]
-    written = sorted({*numbers, *(int(m[1]) for m in earlier if m)})
-    frame = spark.createDataFrame(
-        [(p, -2, XML_DECL) for p in written] + [(p, -1, URLSET_OPEN) for p in written]
-        + [(p, 1 << 62, "</urlset>") for p in written],
-        "page bigint, _pos bigint, value string",
+def write_sitemaps(pages: DataFrame, root: str, base_url: str, release_date: dt.date) -> str:
+    """Publish every page and the index under ``root``; earlier output is gone. Returns the folder of the files."""
+    name = F.concat(F.lit("sitemap_"), F.col("page").cast("string"), F.lit(".xml.gz"))
+    day = release_date.isoformat()
+    urls = pages.select(
+        name.alias("file"), "position",
+        F.concat(
+            F.lit("<url><loc>"), xml_escape(F.col("loc")), F.lit("</loc><lastmod>"), F.date_format("lastmod", "yyyy-MM-dd"),
+            F.lit("</lastmod><changefreq>"), F.col("changefreq"), F.lit("</changefreq></url>"),
+        ).alias("value"),
     )
-    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    (
-        body.unionByName(frame)
-        .repartition("page")
-        .sortWithinPartitions("page", "_pos")
-        .drop("_pos")
-        .write.partitionBy("page")
-        .option("compression", "gzip")
-        .text(staging)
+    known = pages.select("page").distinct()
+    address = F.concat(F.lit(base_url.rstrip("/") + "/"), name)
+    listed = known.select(
+        F.lit(INDEX_FILE).alias("file"), F.col("page").cast(pages.schema["position"].dataType).alias("position"),
+        F.concat(F.lit("<sitemap><loc>"), xml_escape(address), F.lit(f"</loc><lastmod>{day}</lastmod></sitemap>")).alias("value"),
     )
-    for p in written:
-        files.move_single_part(spark, f"{staging}/page={p}", f"{folder.rstrip('/')}/{page_file(p)}")
-    index_lines = [XML_DECL, INDEX_OPEN] + [
-        f"<sitemap><loc>{base_url.rstrip('/')}/{page_file(p)}</loc><lastmod>{release_date:%Y-%m-%d}</lastmod></sitemap>"
-        for p in numbers
-    ] + ["</sitemapindex>"]
-    idx_staging = f"{folder.rstrip('/')}/_index-{uuid.uuid4().hex}"
-    spark.createDataFrame([(line,) for line in index_lines], "value string").coalesce(1).write.text(idx_staging)
-    files.move_single_part(spark, idx_staging, f"{folder.rstrip('/')}/{INDEX_FILE}")
-    files.delete_if_empty(spark, staging)
-    return numbers
+    frames = known.select(name.alias("file"), F.lit(f"{XML_DECL}\n{URLSET_OPEN}").alias("head"), F.lit("</urlset>").alias("foot"))
+    index = pages.sparkSession.createDataFrame([(INDEX_FILE, f"{XML_DECL}\n{INDEX_OPEN}", "</sitemapindex>")], frames.schema)
+    return publish_site(root, day, urls.unionByName(listed), [F.col("position")], frames.unionByName(index))
 
 
-def read_sitemaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Every URL of every page file, then every page listed in the index.
+def read_sitemaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every URL of every published page, then every page listed in the index.
 
     Columns ``(file, loc, lastmod, changefreq)``; index rows have the index
     file's name and no change frequency.
     """
-    pages = spark.read.text(f"{folder.rstrip('/')}/sitemap_*.xml.gz").filter(F.col("value").startswith("<url>"))
-    urls = pages.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"),
-        xml_unescape(F.regexp_extract("value", "<loc>(.*)</loc>", 1)).alias("loc"),
-        F.to_date(F.regexp_extract("value", "<lastmod>(.*)</lastmod>", 1)).alias("lastmod"),
-        F.regexp_extract("value", "<changefreq>(.*)</changefreq>", 1).alias("changefreq"),
-    )
-    index = spark.read.text(f"{folder.rstrip('/')}/{INDEX_FILE}").filter(F.col("value").startswith("<sitemap>"))
-    listed = index.select(
-        F.lit(INDEX_FILE).alias("file"),
-        F.regexp_extract("value", "<loc>(.*)</loc>", 1).alias("loc"),
-        F.to_date(F.regexp_extract("value", "<lastmod>(.*)</lastmod>", 1)).alias("lastmod"),
-        F.lit(None).cast("string").alias("changefreq"),
+    lines = spark.read.text(current_folder(spark, root))
+    field = lambda tag: F.regexp_extract("value", f"<{tag}>(.*)</{tag}>", 1)
+    return lines.where(F.col("value").startswith("<url>") | F.col("value").startswith("<sitemap>")).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"), xml_unescape(field("loc")).alias("loc"),
+        F.to_date(field("lastmod")).alias("lastmod"), F.when(F.col("value").startswith("<url>"), field("changefreq")).alias("changefreq"),
     )
-    return urls.unionByName(listed)

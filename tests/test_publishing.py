@@ -68,13 +68,49 @@ def test_fresh_family_exports_are_skipped(spark, sf001, scratch):
     assert families.read_family_partitions(spark, folder).count() == before
 
 
-def test_every_catalogued_feed_exists_after_a_run(spark, sf001, scratch):
-    from sylvan.sinks import atom
+def test_feeds_stay_at_their_addresses(spark, sf001, scratch):
+    """Two runs into one folder: every link leads to a file, and feeds without news keep their content."""
+    import os
+    import re
+    from urllib.parse import unquote
+
+    from sylvan.operators import hierarchy as h
+    from sylvan.sinks import atom, site
+    from sylvan.sources.tables import scan_backbone
 
-    catalog = feeds.publish_change_feeds(spark, sf001, scratch)
-    on_disk = set(atom.existing_feeds(spark, f"{scratch}/feeds"))
-    assert {r.feed for r in catalog.collect()} <= on_disk
-    assert "all/all" in on_disk
+    bb = scan_backbone(spark, sf001)
+    changes, index = h.change_feed(bb), h.order_family_index(bb)
+
+    def published():
+        folder = site.current_folder(spark, scratch)
+        links = [unquote(x) for x in re.findall('href="([^"]*)"', open(f"{folder}/index.html").read())]
+        return {link: open(f"{folder}/{link}").read() for link in links}
+
+    atom.publish_feeds(changes, index, scratch, h.DEFAULT_AS_OF, "https://x.example")
+    before = published()
+    assert len(before) > index.count() and "feeds/all/all.xml" in before
+    one = changes.orderBy("seq").limit(1)
+    catalog = atom.publish_feeds(one, index, scratch, h.DEFAULT_AS_OF, "https://x.example")
+    after = published()
+    assert not catalog.where("needs_empty_feed").count()
+    assert after.keys() == before.keys()
+    written = {f"feeds/{r.feed_group}/{r.feed_name}.xml" for r in atom.feed_keys(one).collect()}
+    for link, text in after.items():
+        assert text.count("<entry>") == 1 if link in written else text == before[link]
+    assert len(os.listdir(f"{scratch}/site/versions")) == 2
+
+
+def test_feeds_are_atom(spark, sf001, scratch):
+    from xml.etree import ElementTree
+
+    from sylvan.sinks import site
+
+    feeds.publish_change_feeds(spark, sf001, scratch)
+    atom = "{http://www.w3.org/2005/Atom}"
+    for row in site.current_files(spark, scratch).where("file like '%.xml'").collect():
+        root = ElementTree.parse(row.path).getroot()
+        times = [x.findtext(f"{atom}updated") for x in root.findall(f"{atom}entry")]
+        assert root.tag == f"{atom}feed" and len(times) == row.rows and times == sorted(times, reverse=True)
 
 
 def test_html_pages_balance_their_lists(spark, sf01):

@@ -11,7 +11,7 @@ from sylvan.operators.reconciliation import basionym_conflicts
 from sylvan.operators.registry import normalize_registry
 from sylvan.operators.sql import statement
 from sylvan.plans.components import connected_components
-from sylvan.sinks import files, sitemaps
+from sylvan.sinks import files, site, sitemaps
 from sylvan.sources.tables import BACKBONE_TABLES, read_table
 
 
@@ -69,7 +69,8 @@ def test_sitemaps_of_an_earlier_run_are_gone(spark, scratch):
         sitemaps.write_sitemaps(pages(n), f"{scratch}/maps", "https://x.example", dt.date(2025, 6, 1))
     found = sitemaps.read_sitemaps(spark, f"{scratch}/maps").collect()
     assert sorted(r.loc for r in found if r.changefreq) == ["https://x.example/0", "https://x.example/1"]
-    assert len(found) == 4 and os.path.exists(f"{scratch}/maps/sitemap_3.xml.gz")
+    assert len(found) == 4
+    assert sorted(os.listdir(site.current_folder(spark, f"{scratch}/maps"))) == ["sitemap_1.xml.gz", "sitemap_2.xml.gz", "sitemap_index.xml"]
 
 
 def test_registry_times_do_not_depend_on_the_session_zone(spark):
