@@ -10,13 +10,14 @@ from __future__ import annotations
 import gzip
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.plans.storage import delete_own, materialize
@@ -136,3 +137,32 @@ def _joined(table: pa.Table, folder: str, scratch: str) -> pa.Table:
     system.create_dir(target.rsplit("/", 1)[0], recursive=True)
     system.move(beside, target)
     return pa.table({"file": [name], "rows": pa.array([sum(table["rows"].to_pylist())], pa.int64()), "bytes": pa.array([size], pa.int64())})
+
+
+def zip_files(write: Callable[[str], DataFrame], folder: str, spark: SparkSession) -> DataFrame:
+    """Pack the files that ``write`` makes in a scratch folder into zip archives under ``folder``.
+
+    ``write`` returns the rows of ``write_named``. A file's folder names its archive.
+    Returns ``file``, ``rows`` and ``bytes`` of the archives.
+    """
+    scratch = f"{folder.rstrip('/')}/_members-{uuid.uuid4().hex}"
+    members = write(scratch).select(F.regexp_extract("file", "^(.*)/", 1).alias("archive"), F.regexp_extract("file", "([^/]+)$", 1).alias("member"), "rows")
+    packed, _ = materialize(members.groupBy("archive").applyInArrow(lambda table: _zipped(table, folder, scratch), "file string, rows long, bytes long"), "archives")
+    delete_own(spark, scratch)
+    return packed
+
+
+def _zipped(table: pa.Table, folder: str, scratch: str) -> pa.Table:
+    name = table["archive"][0].as_py()
+    system, root = open_folder(folder)
+    members = open_folder(scratch)[1]
+    beside = f"{members}/{uuid.uuid4().hex}"
+    with system.open_output_stream(beside, compression=None) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        for member in sorted(table["member"].to_pylist()):
+            with system.open_input_stream(f"{members}/{name}/{member}", compression=None) as source, archive.open(zipfile.ZipInfo(member), "w", force_zip64=True) as target:
+                while block := source.read(_COPY_BYTES):
+                    target.write(block)
+    size = system.get_file_info(beside).size
+    system.create_dir(f"{root}/{name}".rsplit("/", 1)[0], recursive=True)
+    system.move(beside, f"{root}/{name}")
+    return pa.table({"file": [name], "rows": pa.array([sum(table["rows"].to_pylist())], pa.int64()), "bytes": pa.array([size], pa.int64())})

@@ -1,6 +1,7 @@
 import pytest
 
 from compare import assert_same
+from pyspark.sql import functions as F
 from sylvan.jobs import exports, families, feeds, publish, registry
 from sylvan.operators.sql import statement
 
@@ -113,9 +114,37 @@ def test_feeds_are_atom(spark, sf001, scratch):
         assert root.tag == f"{atom}feed" and len(times) == row.rows and times == sorted(times, reverse=True)
 
 
-def test_html_pages_balance_their_lists(spark, sf01):
-    from pyspark.sql import functions as F
+def test_the_queue_is_served_once(spark, sf001, scratch):
+    """Every format gives a readable file, pages are well nested, and a second run changes nothing."""
+    import gzip
+    import zipfile
+    from xml.etree import ElementTree
+
+    from sylvan.sources.name_docs import scan_checklists
+
+    lists = scan_checklists(spark, sf001)
+    sources = [r.id for r in lists.sources.orderBy("id").limit(3).collect()]
+    # made-up requests: two for one file, one in no known format, one served long ago
+    rows = [(1, sources[0], "html", 0, 0, None, 1), (2, sources[0], "html", 1, 0, None, 2), (3, sources[1], "csv", 1, 0, None, 1), (4, sources[2], "coldp", 0, 0, None, 1), (5, sources[2], "pdf", 0, 0, None, 1), (6, sources[2], "csv", 0, 2, "Complete", 1)]
+    requests = spark.createDataFrame(rows, "id bigint, source_id bigint, export_format string, include_synonyms int, status int, message string, day int")
+    lists.requests = requests.withColumn("created", F.make_timestamp_ntz(F.lit(2025), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)))
+    queue = {r.request_id: r for r in exports.serve_queue(lists, scratch).collect()}
+    assert [(k, r.served, r.status, r.message == "Complete") for k, r in sorted(queue.items())] == [
+        (1, True, 2, True), (2, True, 2, True), (3, True, 2, True), (4, True, 2, True), (5, True, 2, False), (6, False, 2, True)
+    ]
+    assert queue[1].file == queue[2].file and queue[2].names >= queue[1].names > 0
+    page = ElementTree.fromstring(gzip.open(f"{scratch}/files/{queue[2].file}").read().decode().split("\n", 1)[1])
+    assert page.findtext("head/title") and page.find("body/h1") is not None
+    links = [a.get("href")[-14:] for a in page.iter("a")]
+    assert len(links) == len(set(links)) > 0
+    assert all(child.tag == "li" for listing in page.iter("ul") for child in listing)
+    assert len(gzip.open(f"{scratch}/files/{queue[3].file}").read().decode().splitlines()) >= queue[3].names + 1
+    assert set(zipfile.ZipFile(f"{scratch}/files/{queue[4].file}").namelist()) == {"name.tsv", "taxon.tsv", "synonym.tsv", "reference.tsv", "metadata.json"}
+    again = {r.request_id: r for r in exports.serve_queue(lists, scratch).collect()}
+    assert again == queue
 
+
+def test_html_pages_balance_their_lists(spark, sf01):
     lines = exports.checklist_export_html(spark, sf01)
     counts = lines.groupBy("request_id").agg(
         F.sum(F.regexp_count("value", F.lit("<ul"))).alias("opened"),
