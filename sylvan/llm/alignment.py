@@ -10,9 +10,11 @@ text is; a group that spans pieces is put together from them.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +27,11 @@ from sylvan.plans.storage import materialize
 PIECE = 1 << 16
 #: Bytes of text whose pair counts are looked up together.
 SLICE = 1 << 24
-#: Tokens aligned at a time; longer texts are aligned alone.
-RUN = 1 << 19
+_ENCODED = "slice long, docs array<long>, sizes_a array<int>, sizes_b array<int>, a binary, b binary"
+_ARROW = pa.schema([
+    ("slice", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes_a", pa.list_(pa.int32())), ("sizes_b", pa.list_(pa.int32())),
+    ("a", pa.binary()), ("b", pa.binary()),
+])
 _SPACE = "▁"
 
 
@@ -46,7 +51,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: bytes, doc_id: st
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     encoded, _ = materialize(
-        rows.mapInArrow(lambda batches: _encoded(batches, byte_level, pieces), "slice long, doc_id long, a binary, b binary"), "encoded"
+        rows.mapInArrow(lambda batches: _encoded(batches, byte_level, pieces), _ENCODED), "encoded"
     )
     # every slice asks once for each of its pairs, so frequent pairs are rare here
     pairs, _ = materialize(encoded.mapInArrow(lambda batches: _pairs(batches, byte_level, pieces), "slice long, a int, b int, n long"), "pairs")
@@ -95,52 +100,44 @@ def _tokenizers(byte_level: str, pieces: bytes) -> Tokenizers:
 
 
 def _encoded(batches, byte_level: str, pieces: bytes):
+    """The ids of about a MB of texts in each row."""
     both = _tokenizers(byte_level, pieces)
     number, size = TaskContext.get().partitionId() << 32, 0
     for rows, texts in (part for batch in batches for part in text_slices(batch, "text")):
-        ids = both.encode(texts.to_pylist())
-        a, b = (pa.array([np.array(x[k], np.uint16 if fits else np.uint32).tobytes() for x in ids], pa.binary()) for k, fits in enumerate(_short(both)))
-        yield pa.record_batch({"slice": pa.array(np.full(len(ids), number)), "doc_id": rows.column("doc_id"), "a": a, "b": b})
+        a, b = zip(*both.encode(texts.to_pylist()), strict=True)
+        row = {
+            "slice": number, "docs": rows.column("doc_id").to_pylist(), "sizes_a": [*map(len, a)], "sizes_b": [*map(len, b)],
+            "a": _packed(a), "b": _packed(b),
+        }
+        yield pa.RecordBatch.from_pylist([row], _ARROW)
         size += texts.nbytes
         if size >= SLICE:
             number, size = number + 1, 0
 
 
-def _short(both: Tokenizers) -> tuple[bool, bool]:
-    """Whether two bytes hold every id of A, and of B."""
-    return len(both.bytes_a) <= 1 << 16, len(both.bytes_b) <= 1 << 16
+def _packed(texts: tuple[list[int], ...]) -> bytes:
+    """Ids of some texts, compressed byte by byte, as their high bytes vary less."""
+    ids = np.fromiter(chain.from_iterable(texts), "<u4", sum(map(len, texts)))
+    return zstandard.ZstdCompressor(level=3).compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 class Run:
     """Some texts' tokens end to end, aligned."""
 
-    def __init__(self, a: pa.Array, b: pa.Array, both: Tokenizers):
-        (self.a, self.first_a), (self.b, self.first_b) = (_ids(x, fits) for x, fits in zip((a, b), _short(both), strict=True))
+    def __init__(self, row: dict, both: Tokenizers):
+        self.docs = row["docs"]
+        self.a, self.b = _unpacked(row["a"]), _unpacked(row["b"])
+        self.first_a, self.first_b = (np.r_[0, np.cumsum(row[c], dtype=np.int64)] for c in ("sizes_a", "sizes_b"))
         ends_a, ends_b = np.cumsum(both.sizes_a[self.a]), np.cumsum(both.sizes_b[self.b])
         self.link_a, self.link_b, self.last_a, self.last_b = align(ends_a, ends_b)
         self.keys = self.b[self.link_b] << 32 | self.a[self.link_a]
 
 
-def _ids(column: pa.Array, short: bool) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a column of packed ids, and the number of each text's first one (and the total)."""
-    parts = column.to_pylist()
-    width = 2 if short else 4
-    firsts = np.cumsum([0, *[len(x) // width for x in parts]])
-    return np.frombuffer(b"".join(parts), np.uint16 if short else np.uint32).astype(np.int64), firsts
-
-
-def _runs(table: pa.Table | pa.RecordBatch, both: Tokenizers):
-    """Cut rows of packed ids into runs of neighbouring texts; yields the rows and their alignment."""
-    sizes = np.cumsum([len(x.as_py()) for x in table["a"]])
-    first = 0
-    while first < len(sizes):
-        before = sizes[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(sizes, before + 2 * RUN, side="right")))
-        part = table.slice(first, last - first)
-        yield part, Run(part["a"], part["b"], both)
-        first = last
-
-
 def _on_diagonal(a: np.ndarray, b: np.ndarray, diagonal: int) -> int:
     """How many of the first ``diagonal`` values of the merged lists come from ``a``; of equal ones, that of ``a`` is first."""
     low, high = max(0, diagonal - len(b)), min(diagonal, len(a))
@@ -196,18 +193,12 @@ def _pairs(batches, byte_level: str, pieces: bytes):
         return pa.record_batch({name: pa.array(x) for name, x in columns.items()})
 
     number, found = None, []
-    for batch in batches:
-        slices = batch["slice"].to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(slices)]
-        for first, last in zip(cuts, cuts[1:], strict=False):
-            if first == last:
-                continue
-            if slices[first] != number:
-                if found:
-                    yield rows(number, found)
-                number, found = slices[first], []
-            for _, run in _runs(batch.slice(first, last - first), both):
-                found.append(np.unique(run.keys, return_counts=True))
+    for row in (row for batch in batches for k in range(len(batch)) for row in batch.slice(k, 1).to_pylist()):
+        if row["slice"] != number:
+            if found:
+                yield rows(number, found)
+            number, found = row["slice"], []
+        found.append(np.unique(Run(row, both).keys, return_counts=True))
     if found:
         yield rows(number, found)
 
@@ -219,8 +210,9 @@ def _described(part: pa.Table, known: pa.Table, byte_level: str, pieces: bytes)
     order = np.argsort(keys)
     keys, counts, best = keys[order], known["count"].to_numpy()[order], known["best"].to_numpy()[order]
     out = []
-    for rows, run in _runs(part.combine_chunks(), both):
-        n = len(rows)
+    for row in (row for k in range(len(part)) for row in part.slice(k, 1).to_pylist()):
+        run = Run(row, both)
+        n = len(run.docs)
         place = np.searchsorted(keys, run.keys)
         owner = np.searchsorted(run.first_a, run.link_a, side="right") - 1
         sums = np.zeros((2, n), np.int64)
@@ -230,7 +222,7 @@ def _described(part: pa.Table, known: pa.Table, byte_level: str, pieces: bytes)
         columns = [np.diff(run.first_a), np.diff(run.first_b), groups, np.bincount(owner, minlength=n), *sums]
         names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
         out.append(pa.table(
-            {"doc_id": rows["doc_id"]} | {k: pa.array(x.astype(np.int64)) for k, x in zip(names, columns, strict=True)}
+            {"doc_id": pa.array(run.docs, pa.int64())} | {k: pa.array(x.astype(np.int64)) for k, x in zip(names, columns, strict=True)}
             | {"groups": pa.array(_groups(run, both), pa.string())}
         ))
     return pa.concat_tables(out)
