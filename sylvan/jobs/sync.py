@@ -86,6 +86,7 @@ def single_taxon_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def taxon_values_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Taxon documents in runs of 500, released once all other kinds are current."""
-    changes, index = _changes(spark, tables)
-    return vals.taxon_value_documents(scan_checklists(spark, tables), changes, index)
+    """Bring an index up to date from the change stream, then push the taxa's facet values into it."""
+    root = work_dir(spark, "portal-index")
+    stream.run_index_sync(spark, _stream_of(spark, tables), root, os.path.join(root, "_stream")).awaitTermination()
+    return stream.push_taxa(vals.taxon_value_documents(scan_checklists(spark, tables)), root, sync.DEFAULT_AS_OF)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.operators.checklist import ACCEPTED, SYNONYM, doc_lineage, resolve_ids, source_targets
-from sylvan.operators.sync import dependency_gated_sync
 from sylvan.plans.numbering import with_global_seq
 from sylvan.sources.name_docs import Checklists
 
@@ -68,26 +67,11 @@ def single_taxon_values(cl: Checklists, ids: DataFrame) -> DataFrame:
     return taxon_values(cl, taxa)
 
 
-def taxon_value_documents(
-    cl: Checklists, changes: DataFrame, index: DataFrame, page_size: int = 500
-) -> DataFrame:
-    """Taxon documents to push, numbered into runs of ``page_size``, and whether they may go now.
-
-    Taxa are pushed only once every other kind of index document is current,
-    so ``released`` is true when no facet, source, score or snippet change is
-    pending. Every taxon is listed; ``run`` says in which run it goes.
-    """
-    values = taxon_values(cl)
-    numbered = with_global_seq(values, [F.col("taxon_id").asc()])
-    released = dependency_gated_sync(changes, index).filter(F.col("kind") != "taxon").isEmpty()
+def taxon_value_documents(cl: Checklists, page_size: int = 500) -> DataFrame:
+    """A document with its facet values for every taxon, numbered into runs of ``page_size``: ``run, seq, taxon_id, body``."""
+    numbered = with_global_seq(taxon_values(cl), [F.col("taxon_id").asc()])
     body = F.to_json(F.struct(F.col("taxon_id").alias("name"), F.col("values")))
-    return numbered.select(
-        F.floor((F.col("seq") - 1) / F.lit(page_size)).cast("bigint").alias("run"),
-        "seq",
-        "taxon_id",
-        body.alias("body"),
-        F.lit(released).alias("released"),
-    )
+    return numbered.select(F.floor((F.col("seq") - 1) / F.lit(page_size)).cast("bigint").alias("run"), "seq", "taxon_id", body.alias("body"))
 
 
 def species_counts(cl: Checklists) -> DataFrame:

@@ -1,24 +1,30 @@
 """Structured Streaming jobs over the portal's change stream.
 
 The change stream is a folder of Parquet files of ``(kind, id, modified, seq,
-body)`` rows. ``run_index_sync`` keeps the index table current: each
-micro-batch is upserted (greatest ``(modified, seq)`` per document wins) into a
-new index version that is promoted in one step. Progress is tracked in the
-query's checkpoint, and an upsert replayed after a failure gives the same
-version again, so a restart neither loses nor duplicates changes.
+body)`` rows. ``run_index_sync`` keeps the index table current (the greatest
+``(modified, seq)`` per document wins). The index is a base table and the changes
+since then; a batch is written once, held back, and released kind by kind. A log
+says which files count, so each release is one step, and what was held when a run
+stopped is released by the next one. Progress is tracked in the query's checkpoint,
+and a batch replayed after a failure changes nothing.
 ``run_change_stats`` maintains per-kind counts of distinct changes and
 documents with streaming deduplication.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sylvan.operators.sync import COLUMNS, RELEASE_ORDER, latest
+from sylvan.plans.storage import materialize
 from sylvan.sinks import snapshots as snap
+from sylvan.sinks.files import list_dir
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -31,6 +37,8 @@ CHANGE_SCHEMA = T.StructType(
 )
 
 INDEX = "index"
+#: Parts of the index beside its base before they are merged.
+MERGE_AFTER = 40
 
 
 def change_stream(
@@ -53,27 +61,66 @@ def change_stream(
     return reader.parquet(folder)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, index_root: str) -> None:
-    """Merge one micro-batch into the index and promote the result as a new version.
+def _state(spark: SparkSession, index_root: str) -> dict[str, str]:
+    """Folders of the index: its ``base``, and ``delta/...`` and ``held/...`` by group and batch."""
+    return snap.current_entry(spark, index_root, INDEX) or {}
+
 
-    Kind groups are released in dependency order (facets, sources, scores,
-    snippets, taxa); all groups of one batch land in the same version, earlier
-    groups first, which equals one upsert of the whole batch. The merge keeps
-    the greatest ``(modified, seq)`` per document, so replaying a batch is a
-    no-op.
+def hold_batch(batch: DataFrame, batch_id: int | str, index_root: str) -> None:
+    """Write the latest row per document of one batch beside the index, where readers do not see it yet.
+
+    A batch that was held before and comes again replaces its rows; what has been
+    released stays, as the same rows change nothing.
     """
     spark = batch.sparkSession
-    current = snap.read_published(spark, index_root, INDEX)
-    rows = batch.select(*COLUMNS)
-    merged = latest(rows if current is None else current.select(*COLUMNS).unionByName(rows))
-    ordered = merged.withColumn("_group", F.create_map(*[F.lit(x) for kv in RELEASE_ORDER.items() for x in kv])[F.col("kind")])
-    _, path = snap.stage(
-        ordered.repartition("kind").sortWithinPartitions("_group", "kind", "id").drop("_group"),
-        index_root,
-        INDEX,
-        f"batch-{batch_id:012d}",
-    )
-    snap.promote(spark, index_root, INDEX, f"batch-{batch_id:012d}", {INDEX: path})
+    group = F.coalesce(F.create_map(*[F.lit(x) for kv in RELEASE_ORDER.items() for x in kv])[F.col("kind")], F.lit(len(RELEASE_ORDER)))
+    path = f"{index_root.rstrip('/')}/{INDEX}/changes/{batch_id}-{uuid.uuid4().hex[:8]}"
+    latest(batch.select(*COLUMNS)).withColumn("group", group).write.partitionBy("group").parquet(path)
+    groups = [name for name, is_folder, _ in list_dir(spark, path) if is_folder and name.startswith("group=")]
+    state = _state(spark, index_root)
+    new = {f"held/{name[6:]}/{batch_id}": f"{path}/{name}" for name in groups if f"delta/{name[6:]}/{batch_id}" not in state}
+    if new:
+        snap.promote(spark, index_root, INDEX, f"held-{batch_id}", state | new)
+
+
+def release_next(spark: SparkSession, index_root: str) -> int | None:
+    """Let the held changes of the first group in dependency order into the index; return the group, or None.
+
+    Their files become part of the index in one step and are not written again.
+    """
+    state = _state(spark, index_root)
+    groups = [int(name.split("/")[1]) for name in state if name.startswith("held/")]
+    if not groups:
+        return None
+    first = min(groups)
+    moved = {name.replace("held/", "delta/", 1) if name.startswith(f"held/{first}/") else name: path for name, path in state.items()}
+    snap.promote(spark, index_root, INDEX, f"group-{first}", moved)
+    return first
+
+
+def merge_index(spark: SparkSession, index_root: str) -> None:
+    """Write the index as one new base, spread by document, in place of the old base and its deltas."""
+    index = read_index(spark, index_root)
+    if index is None:
+        return
+    held = {name: path for name, path in _state(spark, index_root).items() if name.startswith("held/")}
+    _, base = snap.stage(index.repartition("kind", "id"), index_root, INDEX, "base")
+    snap.promote(spark, index_root, INDEX, "base", held | {"base": base})
+
+
+def upsert_batch(batch: DataFrame, batch_id: int | str, index_root: str) -> None:
+    """Bring one batch into the index, kind by kind in dependency order.
+
+    Facets come first, then sources, scores, snippets and taxa, so readers never
+    see a document before those it refers to. A batch costs what it holds; after
+    ``MERGE_AFTER`` parts the index is merged once.
+    """
+    spark = batch.sparkSession
+    hold_batch(batch, batch_id, index_root)
+    while release_next(spark, index_root) is not None:
+        pass
+    if sum(name.startswith("delta/") for name in _state(spark, index_root)) > MERGE_AFTER:
+        merge_index(spark, index_root)
 
 
 def run_index_sync(
@@ -96,8 +143,32 @@ def run_index_sync(
 
 
 def read_index(spark: SparkSession, index_root: str) -> DataFrame | None:
-    """The current index table, or None before the first batch."""
-    return snap.read_published(spark, index_root, INDEX)
+    """The current index table, or None before anything was released."""
+    folders = [path for name, path in _state(spark, index_root).items() if not name.startswith("held/")]
+    return latest(spark.read.schema(CHANGE_SCHEMA).parquet(*folders)) if folders else None
+
+
+def push_taxa(documents: DataFrame, index_root: str, as_of: dt.datetime) -> DataFrame:
+    """Bring taxon documents (``taxon_id``, ``body`` and others) into the index, after all other kinds.
+
+    Only documents whose text differs from the stored one are written, so a push
+    that was stopped goes on where it ended. Returns those, with ``released`` true.
+    """
+    spark = documents.sparkSession
+    while release_next(spark, index_root) is not None:
+        pass
+    index = read_index(spark, index_root)
+    stored = (index if index is not None else spark.createDataFrame([], CHANGE_SCHEMA)).where("kind = 'taxon'")
+    stored = stored.select(F.col("id").alias("taxon_id"), F.col("modified").alias("_modified"), F.col("seq").alias("_seq"), F.col("body").alias("_body"))
+    changed = documents.join(stored, "taxon_id", "left").where(~F.col("body").eqNullSafe(F.col("_body")))
+    changed, rows = materialize(changed.drop("_body"), "changed-taxa")
+    if rows:
+        now = F.lit(as_of).cast("timestamp_ntz")
+        upsert_batch(changed.select(
+            F.lit("taxon").alias("kind"), F.col("taxon_id").alias("id"), F.greatest(now, "_modified").alias("modified"),
+            (F.coalesce("_seq", F.lit(0)) + 1).alias("seq"), "body",
+        ), f"taxa-{uuid.uuid4().hex[:8]}", index_root)
+    return changed.drop("_modified", "_seq").withColumn("released", F.lit(True))
 
 
 def _write_complete(result_root: str, name: str):

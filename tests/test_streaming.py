@@ -61,3 +61,37 @@ def test_change_stats_count_distinct(spark, scratch):
         "score": (3, 1, T0),
         "taxon": (1, 1, T0),
     }
+
+
+def _ids(spark, root):
+    index = stream.read_index(spark, root)
+    return sorted(r.id for r in index.collect()) if index is not None else None
+
+
+def test_later_kinds_wait_for_earlier_ones(spark, scratch):
+    def rows(*changes):
+        return spark.createDataFrame([(kind, f"{kind}-{seq}", T0, seq, "x") for seq, kind in changes], stream.CHANGE_SCHEMA)
+
+    stream.hold_batch(rows((1, "score"), (2, "taxon")), 0, scratch)
+    assert _ids(spark, scratch) is None
+    stream.hold_batch(rows((3, "facet"), (4, "other")), 1, scratch)  # an earlier kind that comes late
+    seen = []
+    while stream.release_next(spark, scratch) is not None:
+        seen.append(_ids(spark, scratch))
+    assert seen == [["facet-3"], ["facet-3", "score-1"], ["facet-3", "score-1", "taxon-2"], ["facet-3", "other-4", "score-1", "taxon-2"]]
+    stream.hold_batch(rows((3, "facet"), (4, "other")), 1, scratch)  # the same batch again
+    assert stream.release_next(spark, scratch) is None
+    stream.hold_batch(rows((5, "facet")), 2, scratch)
+    stream.merge_index(spark, scratch)
+    assert _ids(spark, scratch) == seen[-1]
+    assert stream.release_next(spark, scratch) == 0 and "facet-5" in _ids(spark, scratch)
+
+
+def test_only_changed_taxa_are_pushed(spark, scratch):
+    stream.hold_batch(spark.createDataFrame([("facet", "f", T0, 1, "x"), ("taxon", "a", T0, 9, "old")], stream.CHANGE_SCHEMA), 0, scratch)
+    taxa = lambda *rows: spark.createDataFrame([(0, *r) for r in rows], "run int, taxon_id string, body string")
+    push = lambda *rows: sorted(r.taxon_id for r in stream.push_taxa(taxa(*rows), scratch, T0 - dt.timedelta(days=1)).collect())
+    assert push(("a", "new"), ("b", "x")) == ["a", "b"]
+    assert push(("a", "new"), ("b", "x")) == []
+    assert push(("a", "new"), ("b", "y"), ("c", "z")) == ["b", "c"]
+    assert {r.id: r.body for r in stream.read_index(spark, scratch).collect()} == {"f": "x", "a": "new", "b": "y", "c": "z"}
