@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylvan.operators import gates
-from sylvan.operators.registry import normalize_registry
+from sylvan.operators.registry import normalize_registry, scan_registry_dump
 from sylvan.plans.storage import work_dir
 from sylvan.sinks import snapshots as snap
 from sylvan.sources.tables import BACKBONE_TABLES, read_table
@@ -109,17 +109,26 @@ def backbone_snapshot_restore(spark: SparkSession, tables: str) -> DataFrame:
     return restore_backbone(spark, {"2025-06-30": tables}, work_dir(spark, "backbone"))
 
 
-def registry_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean the registry dump and publish it as a checked snapshot into a new folder.
+def ingest_registry(raw: DataFrame, root: str, stamp: str) -> bool:
+    """Clean registry rows and publish them under ``root`` as snapshot ``stamp``; returns whether they were.
 
-    The checks are that the snapshot is not empty and has not shrunk against
-    the published one. Returns the rows read back from the published snapshot.
+    A snapshot that is empty, or has fewer rows than the published one, leaves that in place.
     """
+    return snap.publish_snapshot(normalize_registry(raw), root, "registry", stamp, [snap.bounds_check(1, 2**62), snap.not_shrunk_check()])
+
+
+def ingest_registry_dump(spark: SparkSession, dump: str, columns: list[str], root: str, stamp: str) -> DataFrame:
+    """The daily registry run: read a dump file, publish it if it passes the checks, return what is published."""
+    raw = scan_registry_dump(spark, dump, columns)
+    ingest_registry(raw, root, stamp)
+    published = snap.read_published(spark, root, "registry")
+    return published if published is not None else normalize_registry(raw).limit(0)
+
+
+def registry_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean the registry table, publish it as a checked snapshot into a new folder and read it back."""
     root = work_dir(spark, "registry")
-    rows = normalize_registry(read_table(spark, tables, "registry_records"))
-    snap.publish_snapshot(
-        rows, root, "registry", dt.date.today().isoformat(),
-        [snap.bounds_check(1, 2**62), snap.not_shrunk_check()],
-    )
+    rows = read_table(spark, tables, "registry_records")
+    ingest_registry(rows, root, dt.date.today().isoformat())
     published = snap.read_published(spark, root, "registry")
-    return published if published is not None else rows.limit(0)
+    return published if published is not None else normalize_registry(rows).limit(0)

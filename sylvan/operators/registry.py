@@ -13,26 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sylvan.sources.quoted import quoted_records
+
 YEAR = "publication_year_i"
 TIMESTAMPS = ("date_created_date", "date_last_modified_date")
 
 
+_DIALECT = {
+    "sep": "|", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
+}
+
+
 def scan_registry_dump(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read dump files (plain or gzip) with every field as text, bound by position to ``columns``."""
+    """Read dump files with every field as text, bound by position to ``columns``.
+
+    A plain file is read by many tasks, whatever line breaks its fields hold. A
+    gzip file (``.gz``) can only be read by one. Raises ``ValueError`` if a plain
+    file's header has another number of fields.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .option("sep", "|")
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
+    if path.endswith(".gz"):
+        return spark.read.schema(schema).options(**_DIALECT, header="true", multiLine="true", enforceSchema="true").csv(path)
+    records = quoted_records(spark, path)
+    for header in records.where("record = 1").select("text").distinct().collect():
+        if len(header["text"].split("|")) != len(columns):
+            raise ValueError(f"{path} has {len(header['text'].split('|'))} columns instead of {len(columns)}")
+    fields = ", ".join(f"`{c}` string" for c in columns)
+    return records.where("record > 1").select(F.from_csv("text", fields, _DIALECT).alias("r")).select("r.*")
 
 
 def normalize_registry(raw: DataFrame) -> DataFrame:
@@ -42,5 +49,5 @@ def normalize_registry(raw: DataFrame) -> DataFrame:
     )
     for c in TIMESTAMPS:
         cut = F.substring_index(F.col(c), "+", 1)
-        out = out.withColumn(c, F.when(cut.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), cut.try_cast("timestamp_ntz")))
+        out = out.withColumn(c, F.when(cut.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"), cut.try_cast("timestamp_ntz")))
     return out
