@@ -26,7 +26,7 @@ from sylvan.plans.storage import materialize
 #: Ends merged at a time.
 PIECE = 1 << 16
 #: Bytes of text whose pair counts are looked up together.
-SLICE = 1 << 24
+SLICE = 1 << 23
 _ENCODED = "slice long, docs array<long>, sizes_a array<int>, sizes_b array<int>, a binary, b binary"
 _ARROW = pa.schema([
     ("slice", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes_a", pa.list_(pa.int32())), ("sizes_b", pa.list_(pa.int32())),

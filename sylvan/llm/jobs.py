@@ -112,6 +112,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level BPE and a sentencepiece model lie over each other in every document."""
+    # executors keep the memory of the largest batches of documents handed to Python
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     byte_level, pieces = tokenizer_file("byte_bpe_50k.json").read_text(), tokenizer_file("piece_bpe_32k.model").read_bytes()
     aligned = align_tokenizers(_documents(spark, folder), byte_level, pieces)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
