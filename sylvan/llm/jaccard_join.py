@@ -53,7 +53,7 @@ def near_duplicates(
     classes = sharing.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     classes, _ = materialize(classes, "classes")
     firsts = classes.select(F.col("first").alias("doc_id"), "copies").join(
-        sharing.select("doc_id", "n_shingles", "tokens", "n_keys"), "doc_id"
+        sharing.select("doc_id", "n_shingles", "tokens", "keys"), "doc_id"
     )
     linked = _linked(firsts, percent)
     classes = classes.join(linked, F.col("first") == F.col("node"), "left").select(
@@ -67,14 +67,18 @@ def near_duplicates(
 
 
 def _profiles(docs: DataFrame, percent: int, shingle: int, doc_id: str, text: str) -> DataFrame:
-    """Per document its set size and, if it can have a partner, its shared shingles, rarest first."""
+    """Per document its set size and, if it can have a partner, its shared shingles.
+
+    ``tokens`` holds their numbers, packed; ``keys`` the rarest of them, so many
+    that two linked documents have one in common.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     schema = f"part int, {_FACTS}, postings binary"
     dealt = rows.mapInArrow(lambda batches: _postings(batches, shingle, BUCKETS * parts), schema)
-    shared = dealt.groupBy("part").applyInArrow(lambda table: _shared(table, parts), schema)
+    shared = dealt.groupBy("part").applyInArrow(lambda table: _shared(table, parts, BUCKETS * parts), schema)
     return shared.groupBy("part").applyInArrow(
-        lambda table: _assembled(table, percent), f"{_FACTS}, tokens array<long>, n_keys int"
+        lambda table: _assembled(table, percent), f"{_FACTS}, tokens binary, keys array<long>"
     )
 
 
@@ -138,74 +142,76 @@ def _set_digest(tokens: np.ndarray, docs: np.ndarray, n: int) -> tuple[np.ndarra
     return a.view(np.int64), b.view(np.int64)
 
 
-def _shared(table: pa.Table, parts: int) -> pa.Table:
-    """Count each shingle of a bucket and return those found twice or more to their documents."""
+def _shared(table: pa.Table, parts: int, buckets: int) -> pa.Table:
+    """Count each shingle of a bucket and return those found twice or more to their documents.
+
+    They are numbered, since a number takes fewer bytes than a hash.
+    """
     facts = table.filter(table["doc_id"].is_valid())
     facts = facts.set_column(0, "part", pa.array(_owner_part(facts["doc_id"].to_numpy(), parts).astype(np.int32)))
+    facts = facts.select(_rows([], []).column_names).cast(_rows([], []).schema)
     blobs = [unpack(x) for x in table["postings"].drop_null().to_pylist()]
+    if not blobs:
+        return facts
+    tokens = np.sort(np.concatenate([pairs >> _DOC_BITS for pairs, _ in blobs]))
+    first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+    counts = np.diff(np.r_[first, len(tokens)])
+    often = tokens[first][counts > 1]
+    counts = counts[counts > 1]
+    if not len(often):
+        return facts
+    found = []
+    for pairs, ids in blobs:
+        own = pairs >> _DOC_BITS
+        at = np.minimum(np.searchsorted(often, own), len(often) - 1)
+        hit = often[at] == own
+        found.append((ids[(pairs[hit] & np.uint64(SLICE_ROWS - 1)).astype(np.int64)], at[hit]))
+    ids, at = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((ids, at))
+    ids, at = ids[order], at[order]
+    again = np.r_[False, (ids[1:] == ids[:-1]) & (at[1:] == at[:-1])]
+    twice = ids[again].view(np.int64)  # rows that repeat an id: take back what they counted twice
+    a, b = _set_digest(often[at[again]], np.arange(len(twice)), len(twice))
+    taken_back = (twice, np.full(len(twice), -1), -a, -b, _owner_part(twice, parts))
+    ids, at = ids[~again], at[~again]
+    numbers = at.astype(np.uint64) * np.uint64(buckets) + np.uint64(table["part"][0].as_py())
     out_parts, out = [], []
-    if blobs:
-        tokens = np.sort(np.concatenate([pairs >> _DOC_BITS for pairs, _ in blobs]))
-        first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-        counts = np.diff(np.r_[first, len(tokens)])
-        often = tokens[first][counts > 1]
-        counts = counts[counts > 1]
-        found = []
-        for pairs, ids in blobs if len(often) else []:
-            own = pairs >> _DOC_BITS
-            at = np.minimum(np.searchsorted(often, own), len(often) - 1)
-            hit = often[at] == own
-            found.append((ids[(pairs[hit] & np.uint64(SLICE_ROWS - 1)).astype(np.int64)], own[hit], counts[at[hit]]))
-        if found:
-            ids, own, counts = map(np.concatenate, zip(*found, strict=True))
-            for part, places in deal(_owner_part(ids, parts), parts):
-                places = places[np.argsort(ids[places], kind="stable")]
-                out_parts.append(part)
-                out.append(pack(ids[places], own[places], counts[places]))
-    return pa.concat_tables([_rows(out_parts, out), facts.select(_rows([], []).column_names).cast(_rows([], []).schema)])
+    for part, places in deal(_owner_part(ids, parts), parts):
+        out_parts.append(part)
+        out.append(pack(ids[places], numbers[places], counts[at[places]]))
+    return pa.concat_tables([_rows(out_parts, out, taken_back), facts])
 
 
 def _assembled(table: pa.Table, percent: int) -> pa.Table:
     """Bring the shared shingles of each document together and keep those that allow a partner."""
     facts = table.filter(table["doc_id"].is_valid())
     ids, inverse = np.unique(facts["doc_id"].to_numpy(), return_inverse=True)
-    sizes, a, b = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.uint64), np.zeros(len(ids), np.uint64)
-    np.add.at(sizes, inverse, facts["n_shingles"].to_numpy())
-    np.add.at(a, inverse, facts["a"].to_numpy().view(np.uint64))
-    np.add.at(b, inverse, facts["b"].to_numpy().view(np.uint64))
+    sizes, a, b = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    for total, column in ((sizes, "n_shingles"), (a, "a"), (b, "b")):
+        np.add.at(total, inverse, facts[column].to_numpy())
     blobs = [unpack(x) for x in table["postings"].drop_null().to_pylist()]
     docs = np.zeros(0, np.int64)
-    tokens = counts = np.zeros(0, np.uint64)
+    tokens = np.zeros(0, np.uint64)
     if blobs:
         owner, tokens, counts = map(np.concatenate, zip(*blobs, strict=True))
         docs = np.searchsorted(ids, owner.view(np.int64))
         order = np.lexsort((tokens, counts, docs))
-        docs, tokens, counts = docs[order], tokens[order], counts[order]
-        again = np.r_[False, (docs[1:] == docs[:-1]) & (tokens[1:] == tokens[:-1])]
-        if again.any():  # rows that repeat an id: count their common shingles once
-            np.subtract.at(sizes, docs[again], 1)
-            extra = _set_digest(tokens[again], docs[again], len(ids))
-            a, b = a - extra[0].view(np.uint64), b - extra[1].view(np.uint64)
-            docs, tokens = docs[~again], tokens[~again]
+        docs, tokens = docs[order], tokens[order]
     firsts = np.searchsorted(docs, np.arange(len(ids) + 1))
     shared = np.diff(firsts)
     n_keys = shared - -(-percent * sizes // 100) + 1
     able = (n_keys > 0) & (shared > 0)
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.r_[0, np.cumsum(np.where(able, shared, 0))].astype(np.int32)),
-        pa.array(tokens[np.repeat(able, shared)].view(np.int64)),
-    )
-    gone = pa.array(~able)
+    own = [tokens[firsts[k] : firsts[k + 1]] if able[k] else None for k in range(len(ids))]
     return pa.table({
-        "doc_id": ids, "n_shingles": sizes, "a": a.view(np.int64), "b": b.view(np.int64),
-        "tokens": pa.compute.if_else(gone, pa.scalar(None, lists.type), lists),
-        "n_keys": pa.array(np.where(able, n_keys, 0).astype(np.int32)),
+        "doc_id": ids, "n_shingles": sizes, "a": a, "b": b,
+        "tokens": pa.array([None if x is None else pack(np.sort(x)) for x in own], pa.binary()),
+        "keys": pa.array([None if x is None else x[:n].view(np.int64) for x, n in zip(own, n_keys.tolist(), strict=True)], pa.list_(pa.int64())),
     })
 
 
 def _linked(firsts: DataFrame, percent: int) -> DataFrame:
     """Links between documents with different sets: ``node``, ``component`` and ``links`` of each linked one."""
-    keys = firsts.select("doc_id", F.explode(F.slice("tokens", F.lit(1), F.col("n_keys"))).alias("key"))
+    keys = firsts.select("doc_id", F.explode("keys").alias("key"))
     keys, _ = materialize(keys, "keys")
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     meeting = connected_components(keys.join(hubs, "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
@@ -241,7 +247,7 @@ def _search(table: pa.Table, percent: int) -> pa.Table:
     """Find all links inside a block, or between its two sides, by T-occurrence search."""
     table = table.sort_by("n_shingles")
     ids, sizes, copies, side = (table[c].to_pylist() for c in ("doc_id", "n_shingles", "copies", "side"))
-    sets = [x.tolist() for x in table["tokens"].to_numpy()] if len(ids) else []
+    sets = [unpack(x)[0].tolist() for x in table["tokens"].to_pylist()]
     root, links = list(range(len(ids))), [0] * len(ids)
 
     def top(x):
