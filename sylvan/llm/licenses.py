@@ -1,10 +1,13 @@
-"""Recognise licences by their sentences, with SQL functions only."""
+"""Recognise licences by their sentences, with SQL functions only.
+
+Known sentences of a text become identifiers, and their sequence is matched
+against ordered rules. Sentences that only name a licence ("released under ...")
+are known by how they begin, and identified by the names in them.
+"""
 
 from __future__ import annotations
 
 import re
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ SENTENCES = {
     "apache_named": "Licensed under the Apache License, Version 2.0.",
     "apache_named_file": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "bsd_advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
-    "bsd_author": "The name<s> of <the author> may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd_author": "<The name of the author> may not be used to endorse or promote products derived from this software without specific prior written permission.",
     "bsd_binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd_names": "Neither the name of <the copyright holder> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
@@ -44,7 +47,7 @@ SENTENCES = {
     "mit_kept": "The above copyright notice and this permission notice <(including the next paragraph)> shall be included in all copies or substantial portions of the Software.",
     "mit_named": "Released under the MIT License.",
 }
-#: Licences and the sentences that must follow each other; where two rules begin alike, the longer one counts.
+#: Licences and the sentences that must follow each other. Where several rules fit, the one with most sentences counts.
 RULES = [
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_names"]),
     ("BSD-3-Clause", ["bsd_grant", "bsd_source", "bsd_binary", "bsd_author"]),
@@ -127,19 +130,42 @@ _NAMING = (
     "|[al]?gplv?[0-9]|apachev?2|mplv?2|v?[0-9]"
 )
 #: A field or heading such as "License: MIT", and what it says.
-_FIELD = r"(?m)^[^\w\n]{0,20}licen[sc]e[\"'* ]*(?:[:=]|\r?\n)\W{0,20}([^\n]{1,200})"
-#: Texts with none of these are not searched further; looking for fixed words is many times faster than for patterns.
-_HINTS = ["licen", "permission", "redistribut", "gpl", "cc0", "cc by", "cc-by", "commons", "neighboring", "unencumbered"]
-_HINT = r"under\W+(?:\w+\W+){0,4}?(?:0bsd|3|2|4|apache|asl|boost|bsd|bsl|eclipse|epl|expat|freebsd|isc|mit|modified|mozilla|mpl|new|revised|simplified|three|two|zero|zlib)"
+_FIELD = r"(?m)^[^\w\n]*+licen[sc]e[\"'* ]*+(?:[:=]|\r?\n)\W*+([^\n]+)"
 #: Comment marks that are words; all others vanish with the punctuation.
-_WORD_MARKS = r"(?m)^[^\w\n]{0,20}(?:dnl|rem)\b"
+_WORD_MARKS = r"(?m)^[^\w\n]*+(?:dnl|rem)\b"
 #: The GNU licences end with sample notices after "name of author" and speak of works under each other; neither states a licence.
 _NOT_DENIED = r"\b(?<!not )(?<!not be )(?<!never )(?<!no longer )"
-_NOTICE = _NOT_DENIED + rf"(?<!name of author this (?:program|library) is free software you can )(?<!covered work with a work ){_STATED} ((?:(?:{_NAMING})(?: |$)){{1,60}})"
+_NOTICE = (
+    _NOT_DENIED + r"(?<!name of author this (?:program|library) is free software you can )(?<!covered work with a work )"
+    + _STATED + " (?!the free software foundation)"
+)
+#: The first word that no name has, and all after it.
+_AFTER_NAMES = rf"(?s)\b(?!(?:{_NAMING})\b)\w.*"
+
+
+def _words(text: str) -> str:
+    return re.sub("[^a-z0-9]+", " ", text.lower()).strip()
+
+
+def _parts(name: str) -> list[str]:
+    """The fixed parts of a sentence in plain words, with "" for what differs from text to text."""
+    return [_words(part) if k % 2 == 0 else "" for k, part in enumerate(re.split("<([^>]*)>", SENTENCES[name])) if k % 2 or _words(part)]
+
+
+#: Identifiers of all fixed parts of sentences.
+_IDS = {part: f"{name}.{k}" for name in SENTENCES for k, part in enumerate(_parts(name)) if part}
+_LONGEST_FIRST = sorted(_IDS, key=len, reverse=True)
+_KNOWN = r"\b(?:{}|(?=licensed|released|this){}(?:{}))\b".format(
+    "|".join(x for x in _LONGEST_FIRST if "_named" not in _IDS[x]), _NOT_DENIED, "|".join(x for x in _LONGEST_FIRST if "_named" in _IDS[x])
+)
+#: Between two sentences that follow each other: a space, or the number of a list item.
+_ITEM = r"^ (?:\w{1,3} )?$"
+#: Stands for any other text in a sequence of identifiers.
+_OTHER = " ?"
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``licenses``: the licences found in each text, those of ``RULES`` first, then those of ``NAMES``.
+    """Add ``licenses``: the licences found in each text, first by their own texts, then by notices.
 
     Known are MIT, ISC, Zlib, 0BSD, BSD (2, 3 and 4 clauses), Apache 2.0, GPL 2
     and 3, LGPL 2, 2.1 and 3, AGPL 3, MPL 2.0, EPL 2.0, BSL 1.0, CC0, the
@@ -153,41 +179,52 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and empty texts, and texts without a known licence, get an empty
     list. Other columns are passed on; one named ``licenses`` is replaced.
     """
-    searched = F.filter(F.array(F.lower(docs[text])), lambda t: reduce(or_, [F.contains(t, F.lit(x)) for x in _HINTS]) | t.rlike(_HINT))
     fields = lambda t: F.regexp_extract_all(t, F.lit(_FIELD), F.lit(1))
-    plain = F.transform(searched, lambda t: _plain(F.concat_ws("\n; licensed under ", t, fields(t))))
-    texts = [(name, _pattern(ids)) for name, ids in RULES]
-    names = [(name, rf"\b(?:{p})\b") for name, p in NAMES.items()]
-    notices = lambda t: F.transform(F.regexp_extract_all(t, F.lit(_NOTICE), F.lit(1)), lambda notice: _passed(notice, names))
-    found = F.transform(plain, lambda t: F.concat(_passed(t, texts), F.flatten(notices(t))))
+    lower = F.array(F.lower(F.coalesce(docs[text], F.lit(""))))
+    plain = F.transform(lower, lambda t: _plain(F.concat_ws("\n; licensed under ", t, fields(t))))
+    found = F.transform(plain, lambda t: F.concat(_by_rules(_sentence_ids(t)), _by_notices(t)))
     return docs.withColumn("licenses", F.array_distinct(F.flatten(found)))
 
 
-def _passed(text, tests: list[tuple[str, str]]):
-    """The names of those regular expressions that the text has."""
-    return F.array_compact(F.array(*[F.when(text.rlike(p), F.lit(name)) for name, p in tests]))
+def _lookup(values: dict[str, str]):
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
 
 
-def _plain(text):
-    """The words of a lower-case text, with one space between them; "GPLv3+" becomes "gplv3 or later"."""
-    text = F.regexp_replace(text, _WORD_MARKS, " ")
-    return F.regexp_replace(F.regexp_replace(text, r"(gpl[^\s+]{0,8}[0-9])\+", "$1 or later"), "[^a-z0-9]+", " ")
+def _sentence_ids(text):
+    """The identifiers of the known sentences in their order, with a mark where other text follows."""
+    known = F.regexp_extract_all(text, F.lit(_KNOWN), F.lit(0))
+    after = F.slice(F.split(text, _KNOWN), F.lit(2), F.size(known))
+    ids = _lookup(_IDS)
+    step = lambda sentence, rest: F.concat(F.lit(" "), ids[sentence], F.when(rest.rlike(_ITEM), "").otherwise(_OTHER))
+    return F.concat_ws("", F.zip_with(known, after, step))
 
 
-def _pattern(ids: list[str]) -> str:
-    """A regular expression for sentences in a row, unless a longer rule goes on from there."""
-    longer = [_sentences(other[len(ids) :]) for _, other in RULES if other[: len(ids)] == ids and len(other) > len(ids)]
-    return _NOT_DENIED + _sentences(ids) + r"\b" + "".join(f"(?!{_ITEM}{x})" for x in longer)
+def _by_rules(ids):
+    """The licences whose rules the sequence of identifiers meets."""
+    rules = {}
+    for license_name, names in sorted(RULES, key=lambda rule: -len(rule[1])):
+        parts = [(part, _IDS.get(part)) for name in names for part in _parts(name)]
+        pattern = "".join(re.escape(f" {key}") if part else rf"(?:{re.escape(_OTHER)})?" for part, key in parts)
+        rules["".join(f" {key}" for part, key in parts if part)] = (license_name, pattern)
+    met = F.regexp_extract_all(ids, F.lit("(?:" + "|".join(pattern for _, pattern in rules.values()) + ")(?= |$)"), F.lit(0))
+    names = _lookup({key: license_name for key, (license_name, _) in rules.items()})
+    return F.transform(met, lambda found: names[F.replace(found, F.lit(_OTHER), F.lit(""))])
 
 
-#: Between two sentences: a space, or the number of a list item.
-_ITEM = r" (?:\w{1,3} )?"
+def _by_notices(text):
+    """The licences named where the text states one."""
+    names = [(name, rf"\b(?:{p})\b") for name, p in NAMES.items()]
+    stated = F.split(text, _NOTICE)
+    notices = F.slice(stated, F.lit(2), F.size(stated))
+    return F.flatten(F.transform(notices, lambda notice: _passed(F.regexp_replace(notice, _AFTER_NAMES, ""), names)))
 
 
-def _sentences(ids: list[str]) -> str:
-    return _ITEM.join(_sentence(SENTENCES[k]) for k in ids)
+def _passed(text, tests: list[tuple[str, str]]):
+    """The names of those regular expressions that the text has."""
+    return F.array_compact(F.array(*[F.when(text.rlike(p), F.lit(name)) for name, p in tests]))
 
 
-def _sentence(sentence: str) -> str:
-    words = lambda part: re.sub("[^a-z0-9]+", " ", part.lower()).strip()
-    return r" (?:\w+ ){0,20}?".join(words(part) for part in re.split("<[^>]*>", sentence))
+def _plain(text):
+    """The words of a lower-case text, with one space between them; "GPLv3+" becomes "gplv3 or later"."""
+    text = F.regexp_replace(text, _WORD_MARKS, " ")
+    return F.regexp_replace(F.regexp_replace(text, r"(gpl[^\s+]{0,8}[0-9])\+", "$1 or later"), "[^a-z0-9]+", " ")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sylvan.llm.words import covered, mix, owners, repeated, rolling, span_hashes, text_bytes, text_slices, word_bounds
 
-#: Largest share of a text's word characters, in percent, that may lie inside repeated runs of so many words.
-MAX_REPEATED = {5: 50, 6: 46, 7: 42, 8: 38, 9: 34, 10: 30}
+#: Largest share of a text's word characters, in percent, that may lie inside later copies of runs of so many words.
+MAX_REPEATED = {5: 15, 6: 14, 7: 13, 8: 12, 9: 11, 10: 10}
 #: Largest share, in percent, that may lie in lines equal to an earlier line.
 MAX_REPEATED_LINES = 30
 MIN_WORDS = 50
@@ -30,7 +30,7 @@ def quality_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_dup_lines``, lines equal to an earlier one; ``n_repeat_words``, words in
     3-word windows found twice or more; ``base_failed``, too short or mostly
     such words; ``repeated_percent``, the largest share of word characters
-    inside repeated runs of 5 to 10 words; and ``kept``, true when no share is
+    inside later copies of runs of 5 to 10 words; and ``kept``, true when no share is
     over its limit and the base rules hold.
 
     Null and empty texts have no words and are not kept. Other columns, also
@@ -63,17 +63,17 @@ def _judged(texts: pa.Array) -> pa.Array:
     total = np.bincount(owner, sizes, n)
     symbols = np.r_[0, np.cumsum(_SYMBOL[data])]
 
-    def coverage(size: int) -> np.ndarray:
+    def coverage(size: int, select=lambda keys: np.flatnonzero(repeated(keys))) -> np.ndarray:
         """Whether each word lies in a run of ``size`` words found twice or more in its text."""
         runs = rolling(words, size)
         inside = np.flatnonzero(owner[: len(runs)] == owner[len(words) - len(runs) :])
-        again = repeated(runs[inside] + salt[owner[inside]])
+        again = select(runs[inside] + salt[owner[inside]])
         return covered(inside[again], size, len(words))
 
     share = np.zeros(n)
     good = np.ones(n, bool)
     for size, limit in MAX_REPEATED.items():
-        part = 100 * np.bincount(owner, sizes * coverage(size), n) / np.maximum(total, 1)
+        part = 100 * np.bincount(owner, sizes * coverage(size, _later_copies), n) / np.maximum(total, 1)
         share = np.maximum(share, part)
         good &= part <= limit
     repeat_words = np.bincount(owner, coverage(3), n).astype(np.int64)
@@ -86,6 +86,13 @@ def _judged(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], [*_COUNTS, *_FLAGS, "repeated_percent"])
 
 
+def _later_copies(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys that equal an earlier one."""
+    places = np.flatnonzero(repeated(keys))
+    _, first = np.unique(keys[places], return_index=True)
+    return np.delete(places, first)
+
+
 def _repeated_lines(data, at, starts, firsts, chars, salt) -> tuple[np.ndarray, np.ndarray]:
     """Per text the lines with a word that equal an earlier line, and their characters."""
     n = len(at) - 1
@@ -96,10 +103,6 @@ def _repeated_lines(data, at, starts, firsts, chars, salt) -> tuple[np.ndarray,
     begins, ends = begins[filled], ends[filled]
     owner = np.searchsorted(at, begins, side="right") - 1
     keys = span_hashes(data, begins, ends) + salt[owner]
-    places = np.flatnonzero(repeated(keys))
-    _, first = np.unique(keys[places], return_index=True)
-    later = np.ones(len(places), bool)
-    later[first] = False
-    places = places[later]
+    places = _later_copies(keys)
     found = np.bincount(owner[places], minlength=n)
     return found, np.bincount(owner[places], chars[ends[places]] - chars[begins[places]], n)

@@ -10,7 +10,7 @@ import pytest
 
 from sylvan.llm.jaccard_join import near_duplicates
 from sylvan.llm.language_id import identify_language, learn_languages
-from sylvan.llm.licenses import SENTENCES, find_licenses
+from sylvan.llm.licenses import RULES, SENTENCES, find_licenses
 from sylvan.llm.quality import quality_rules
 from sylvan.llm.substring_dedup import without_repeats
 
@@ -103,6 +103,15 @@ def test_repeated_runs_of_words_fail_the_rules(spark):
     assert kept == {0: True, 1: False}
 
 
+def test_a_quarter_in_repeats_fails_and_a_repeated_short_line_stays(spark):
+    fresh = [f"a{k}" for k in range(400)]
+    quarter = " ".join(fresh[:300] + fresh[100:200])
+    short_line = "\n".join(" ".join(fresh[k : k + 40]) + "\nread more" for k in range(0, 400, 40))
+    found = {r.doc_id: r.quality for r in quality_rules(table(spark, [" ".join(fresh), quarter, short_line])).collect()}
+    assert [found[k].kept for k in range(3)] == [True, False, True]
+    assert not found[1].base_failed and 20 < found[1].repeated_percent < 30
+
+
 def expected_cuts(texts, window=50):
     """Per text, which words lie in a window that starts in an earlier text too."""
     seen, out = {}, []
@@ -244,6 +253,34 @@ def test_licenses_by_notices(spark):
     assert [(text, found[k]) for k, (text, _) in enumerate(cases)] == cases
 
 
+def test_licenses_in_random_mixtures_of_sentences(spark):
+    draw = Random(6)
+    plain = {k: re.sub("[<>]", "", v) for k, v in SENTENCES.items() if k.startswith(("bsd_", "mit_")) and not k.endswith("_named")}
+    mixtures = [draw.choices([*plain, None], k=draw.randint(1, 12)) for _ in range(150)]
+    mixtures += [draw.choice(RULES[:5])[1] * draw.randint(1, 3) + draw.choice(RULES[:5])[1] for _ in range(50)]
+    rules = [(name, ids) for name, ids in RULES if set(ids) <= set(plain)]
+    expected = []
+    for ids in mixtures:
+        found, at = [], 0
+        while at < len(ids):
+            name, size = max(((n, len(r)) for n, r in rules if ids[at : at + len(r)] == r), key=lambda x: x[1], default=(None, 1))
+            found += [name] if name and name not in found else []
+            at += size
+        expected.append(found)
+    texts = ["\n".join(plain.get(k, "Some other words stand here.") for k in ids) for ids in mixtures]
+    found = {r.doc_id: r.licenses for r in find_licenses(table(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == expected
+
+
+def test_licenses_in_long_texts_and_long_notices(spark):
+    texts = [
+        "Distributed under the terms and conditions of the MIT.", "word " * 200_000 + "\n" + MIT_FILE, "License: " + "the " * 50_000 + "MIT",
+        "licensed under " * 50_000 + "ISC", BSD_FILE + BSD_NAMES.replace("Example University", "Example University and others " * 50), MIT_FILE * 300,
+    ]
+    found = {r.doc_id: r.licenses for r in find_licenses(table(spark, texts)).collect()}
+    assert [found[k] for k in range(6)] == [["MIT"], ["MIT"], ["MIT"], ["ISC"], ["BSD-3-Clause"], ["MIT"]]
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).limit(0)
     for result in (near_duplicates(none), quality_rules(none), without_repeats(none), find_licenses(none)):
