@@ -8,6 +8,8 @@ are known by how they begin, and identified by the names in them.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,11 +136,16 @@ _FIELD = r"(?m)^[^\w\n]*+licen[sc]e[\"'* ]*+(?:[:=]|\r?\n)\W*+([^\n]+)"
 #: Comment marks that are words; all others vanish with the punctuation.
 _WORD_MARKS = r"(?m)^[^\w\n]*+(?:dnl|rem)\b"
 #: The GNU licences end with sample notices after "name of author" and speak of works under each other; neither states a licence.
-_NOT_DENIED = r"\b(?<!not )(?<!not be )(?<!never )(?<!no longer )"
+_NOT_DENIED = r"(?<!not )(?<!not be )(?<!never )(?<!no longer )"
 _NOTICE = (
-    _NOT_DENIED + r"(?<!name of author this (?:program|library) is free software you can )(?<!covered work with a work )"
-    + _STATED + " (?!the free software foundation)"
+    rf" (?={_STATED} ){_NOT_DENIED}(?<!name of author this (?:program|library) is free software you can )(?<!covered work with a work )"
+    rf"{_STATED}(?= (?!the free software foundation))"
 )
+#: Every notice, field and rule has one of these words, so a text without them has no licence. Fixed words are found much faster than patterns.
+HINTS = [
+    "licen", "permission", "redistribut", "cc0", "neighboring", "unencumbered",
+    "released", "distributed", "published", "available", "provided", "covered", "governed", "offered", "shared",
+]
 #: The first word that no name has, and all after it.
 _AFTER_NAMES = rf"(?s)\b(?!(?:{_NAMING})\b)\w.*"
 
@@ -155,11 +162,11 @@ def _parts(name: str) -> list[str]:
 #: Identifiers of all fixed parts of sentences.
 _IDS = {part: f"{name}.{k}" for name in SENTENCES for k, part in enumerate(_parts(name)) if part}
 _LONGEST_FIRST = sorted(_IDS, key=len, reverse=True)
-_KNOWN = r"\b(?:{}|(?=licensed|released|this){}(?:{}))\b".format(
+_KNOWN = r" (?:{}|(?=licensed|released|this){}(?:{}))\b".format(
     "|".join(x for x in _LONGEST_FIRST if "_named" not in _IDS[x]), _NOT_DENIED, "|".join(x for x in _LONGEST_FIRST if "_named" in _IDS[x])
 )
-#: Between two sentences that follow each other: a space, or the number of a list item.
-_ITEM = r"^ (?:\w{1,3} )?$"
+#: Between two sentences that follow each other: nothing, or the number of a list item.
+_ITEM = r"^(?: \w{1,3})?$"
 #: Stands for any other text in a sequence of identifiers.
 _OTHER = " ?"
 
@@ -181,7 +188,8 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     fields = lambda t: F.regexp_extract_all(t, F.lit(_FIELD), F.lit(1))
     lower = F.array(F.lower(F.coalesce(docs[text], F.lit(""))))
-    plain = F.transform(lower, lambda t: _plain(F.concat_ws("\n; licensed under ", t, fields(t))))
+    searched = F.filter(lower, lambda t: reduce(or_, [F.contains(t, F.lit(x)) for x in HINTS]))
+    plain = F.transform(searched, lambda t: _plain(F.concat_ws("\n; licensed under ", F.concat(F.lit("\n"), t), fields(t))))
     found = F.transform(plain, lambda t: F.concat(_by_rules(_sentence_ids(t)), _by_notices(t)))
     return docs.withColumn("licenses", F.array_distinct(F.flatten(found)))
 
@@ -195,7 +203,7 @@ def _sentence_ids(text):
     known = F.regexp_extract_all(text, F.lit(_KNOWN), F.lit(0))
     after = F.slice(F.split(text, _KNOWN), F.lit(2), F.size(known))
     ids = _lookup(_IDS)
-    step = lambda sentence, rest: F.concat(F.lit(" "), ids[sentence], F.when(rest.rlike(_ITEM), "").otherwise(_OTHER))
+    step = lambda sentence, rest: F.concat(F.lit(" "), ids[F.ltrim(sentence)], F.when(rest.rlike(_ITEM), "").otherwise(_OTHER))
     return F.concat_ws("", F.zip_with(known, after, step))
 
 
@@ -225,6 +233,6 @@ def _passed(text, tests: list[tuple[str, str]]):
 
 
 def _plain(text):
-    """The words of a lower-case text, with one space between them; "GPLv3+" becomes "gplv3 or later"."""
+    """The words of a lower-case text, with one space before each; "GPLv3+" becomes "gplv3 or later"."""
     text = F.regexp_replace(text, _WORD_MARKS, " ")
     return F.regexp_replace(F.regexp_replace(text, r"(gpl[^\s+]{0,8}[0-9])\+", "$1 or later"), "[^a-z0-9]+", " ")

@@ -10,7 +10,7 @@ import pytest
 
 from sylvan.llm.jaccard_join import near_duplicates
 from sylvan.llm.language_id import identify_language, learn_languages
-from sylvan.llm.licenses import RULES, SENTENCES, find_licenses
+from sylvan.llm.licenses import HINTS, RULES, SENTENCES, find_licenses
 from sylvan.llm.quality import quality_rules
 from sylvan.llm.substring_dedup import without_repeats
 
@@ -272,6 +272,11 @@ def test_licenses_in_random_mixtures_of_sentences(spark):
     assert [found[k] for k in range(len(texts))] == expected
 
 
+def test_every_rule_has_a_word_that_texts_are_searched_for():
+    for _, ids in RULES:
+        assert any(hint in " ".join(SENTENCES[k] for k in ids).lower() for hint in HINTS)
+
+
 def test_licenses_in_long_texts_and_long_notices(spark):
     texts = [
         "Distributed under the terms and conditions of the MIT.", "word " * 200_000 + "\n" + MIT_FILE, "License: " + "the " * 50_000 + "MIT",
