@@ -131,6 +131,36 @@ def unreached(nodes: DataFrame, id_col: str, lineage: DataFrame) -> DataFrame:
     )
 
 
+def ways_up(nodes: DataFrame, id_col: str, parent_col: str, payload: Sequence[str]) -> DataFrame:
+    """The ancestors of every node, reached from a top or not: ``id``, ``node``, ``ancestors``.
+
+    A way up ends at a root, at a missing parent, or where a node would come a
+    second time. The nodes of cycles, and those below them, are few: they are
+    walked one parent at a time, all at once.
+    """
+    lineage = build_lineage(nodes, id_col, parent_col, payload).select("id", "node", "ancestors")
+    fields = [F.col(id_col).alias("id")] + [F.col(c) for c in payload if c != id_col]
+    looping, n = materialize(
+        unreached(nodes, id_col, lineage).select(F.struct(*fields).alias("node"), F.col(parent_col).alias("next")), "looping"
+    )
+    if not n:
+        return lineage
+    parents = looping.select(F.col("node").alias("parent"), F.col("next").alias("after"))
+    empty = F.array_compact(F.array(F.lit(None).cast(looping.schema["node"].dataType)))
+    walks = looping.select(F.col("node.id").alias("id"), "node", empty.alias("ancestors"), "next")
+    while n:
+        again = (F.col("next") == F.col("id")) | F.array_contains("ancestors.id", F.col("next"))
+        done, n = materialize_observed(
+            walks.withColumn("open", ~again), "walks", {"open": F.count_if("open")}
+        )
+        n = n["open"]
+        lineage = lineage.unionByName(done.where("not open").select("id", "node", "ancestors"))
+        walks = done.where("open").join(parents, F.col("next") == F.col("parent.id")).select(
+            "id", "node", F.concat(F.array("parent"), "ancestors").alias("ancestors"), F.col("after").alias("next")
+        )
+    return lineage
+
+
 def nearest(ancestors: Column, predicate, field: str) -> Column:
     """``field`` of the nearest ancestor (closest to the node) matching ``predicate``."""
     hits = F.filter(F.reverse(ancestors), predicate)
