@@ -22,7 +22,7 @@ from sylvan.llm.neighbours import nearest
 from sylvan.llm.packing import pack_documents
 from sylvan.llm.quality import quality_rules
 from sylvan.llm.substring_dedup import without_repeats
-from sylvan.llm.token_counts import count_tokens, sentencepiece_vocabulary
+from sylvan.llm.token_counts import count_tokens, learn_unigram, sentencepiece_vocabulary
 from sylvan.llm.token_files import read_token_files, write_token_files
 from sylvan.llm.top_k import top_k
 from sylvan.plans.storage import work_dir
@@ -73,9 +73,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document under a unigram model."""
-    pieces = sentencepiece_vocabulary(str(tokenizer_file("piece_bpe_32k.model")))
-    return count_tokens(_documents(spark, folder), pieces).select("doc_id", "n_tokens")
+    """Tokens of every document under a unigram model whose scores are learnt from the documents.
+
+    ``model`` names the folder that holds the model as text, an ordinary tokenizer file.
+    """
+    docs = _documents(spark, folder)
+    model = learn_unigram(docs, sentencepiece_vocabulary(str(tokenizer_file("piece_bpe_32k.model"))))
+    saved = work_dir(spark, "unigram-model")
+    spark.createDataFrame([(model,)], "value string").coalesce(1).write.mode("append").text(saved)
+    return count_tokens(docs, model).select("doc_id", "n_tokens", F.lit(saved).alias("model"))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,19 @@ The best cut of a word is found by the usual forward pass: for each place, the
 best score of the text before it. Words with the same beginning share the
 passes of that beginning: distinct words are visited in the order of a trie,
 and each of its places is scored once.
+
+The pieces come from an existing vocabulary; their scores are learnt from the
+corpus. The model is the JSON text of an ordinary tokenizer file, whose own
+library gives the same counts.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
-from math import log
+from math import inf, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,47 +26,44 @@ from pyspark.sql import functions as F
 MAX_WORDS = 400_000
 #: Marks the start of a word in the vocabulary.
 START = "▁"
+UNKNOWN = "<unk>"
+BYTES = tuple(f"<0x{k:02X}>" for k in range(256))
+#: How much worse than the worst piece a character without one is. The tokenizer library fixes this value.
+PENALTY = 10.0
 
 
 class UnigramCounter:
-    """Counts the tokens of texts by the best-scored cut of every word.
-
-    ``pieces`` come in order of frequency. The score of a piece is the logarithm
-    of a share that falls with its rank, as word frequencies do. A character that
-    no piece has is written as bytes, each worse than any piece.
-    """
+    """Finds the best-scored cut of words. A character that no piece has is written as bytes."""
 
-    def __init__(self, pieces: tuple[str, ...]):
-        self.scores = {piece: -log(rank + 2.7) for rank, piece in enumerate(pieces)}
-        self.longest = max(map(len, pieces), default=1)
-        self.byte_score = -log(len(pieces) + 2.7) - 10
+    def __init__(self, vocabulary: list[tuple[str, float]]):
+        self.scores = dict(vocabulary)
+        self.longest = max(map(len, self.scores), default=1)
+        self.unknown = min(self.scores.values(), default=0.0) - PENALTY
         self.known: dict[str, int] = {}
 
-    def count_words(self, words: set[str]) -> dict[str, int]:
-        """Tokens of each word, which is taken to follow a space."""
-        find, longest = self.scores.get, self.longest
-        counts: dict[str, int] = {}
-        last, best, tokens = "", [0.0], [0]  # of every place in the word before, from its start
-        for word in sorted(words):
-            word = START + word
-            shared, most = 0, min(len(word), len(last))
-            while shared < most and word[shared] == last[shared]:
+    def passes(self, words: set[str]) -> Iterator[tuple[str, str, list[int], list[int]]]:
+        """Each word, its marked form, and for every place in that the tokens before it and the start of the last one."""
+        find, longest, unknown = self.scores.get, self.longest, self.unknown
+        last, best, tokens, starts = "", [0.0], [0], [0]
+        for marked, word in sorted((word if word.startswith(START) else START + word, word) for word in words):
+            shared, most = 0, min(len(marked), len(last))
+            while shared < most and marked[shared] == last[shared]:
                 shared += 1
-            del best[shared + 1 :], tokens[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-                top, n = best[end - 1] + size * self.byte_score, tokens[end - 1] + size
+            del best[shared + 1 :], tokens[shared + 1 :], starts[shared + 1 :]
+            for end in range(shared + 1, len(marked) + 1):
+                top, start = -inf, -1
                 for first in range(max(0, end - longest), end):
-                    score = find(word[first:end])
-                    if score is not None:
-                        score += best[first]
-                        if score > top or (score == top and tokens[first] + 1 < n):
-                            top, n = score, tokens[first] + 1
+                    score = find(marked[first:end])
+                    if score is not None and best[first] + score > top:
+                        top, start = best[first] + score, first
+                n = 1
+                if best[end - 1] + unknown > top:
+                    top, start, n = best[end - 1] + unknown, end - 1, len(marked[end - 1].encode("utf-8", "surrogatepass"))
                 best.append(top)
-                tokens.append(n)
-            counts[word[1:]] = tokens[-1]
-            last = word
-        return counts
+                starts.append(start)
+                tokens.append(tokens[start] + n)
+            last = marked
+            yield word, marked, tokens, starts
 
     def count_batch(self, texts: list[str]) -> list[int]:
         """Tokens of each text: the sum over its words."""
@@ -68,14 +72,20 @@ class UnigramCounter:
             words = [text.split() for text in texts[first : first + 256]]
             if len(self.known) > MAX_WORDS:
                 self.known = {}
-            self.known |= self.count_words({word for part in words for word in part if word not in self.known})
+            new = {word for part in words for word in part if word not in self.known}
+            self.known |= {word: tokens[-1] for word, _, tokens, _ in self.passes(new)}
             out += [sum(map(self.known.__getitem__, part)) for part in words]
         return out
 
-
-@lru_cache(maxsize=1)
-def _counter(pieces: tuple[str, ...]) -> UnigramCounter:
-    return UnigramCounter(pieces)
+    def count_pieces(self, words: dict[str, int]) -> Counter[str]:
+        """How often each piece occurs in the best cuts of words that occur so often."""
+        used: Counter[str] = Counter()
+        for word, marked, _, starts in self.passes(set(words)):
+            end = len(marked)
+            while end:
+                used[marked[starts[end] : end]] += words[word]
+                end = starts[end]
+        return used
 
 
 def sentencepiece_vocabulary(model_file: str) -> tuple[str, ...]:
@@ -87,14 +97,73 @@ def sentencepiece_vocabulary(model_file: str) -> tuple[str, ...]:
     return tuple(model.id_to_piece(k) for k in range(model.get_piece_size()) if not special(k))
 
 
-def count_tokens(docs: DataFrame, pieces: tuple[str, ...], text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` (long), the tokens of every whole text.
+def _word_counts(batches):
+    counts: Counter[str] = Counter()
+
+    def rows():
+        return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            counts.update((text.as_py() or "").split())
+            if len(counts) > MAX_WORDS:
+                yield rows()
+                counts = Counter()
+    yield rows()
+
+
+def learn_unigram(docs: DataFrame, pieces: tuple[str, ...], text: str = "text") -> str:
+    """Score ``pieces``, given most frequent first, by their use in all texts; return a tokenizer file's JSON text.
+
+    Every distinct word is cut once, under scores that fall with a piece's rank.
+    A piece's new score is the logarithm of its share among the pieces of those
+    cuts, each word counted as often as it occurs. Pieces without use count as
+    half a one. One count for each used piece reaches the driver.
+    """
+    start = [(piece, -log(rank + 2.7)) for rank, piece in enumerate(pieces)]
+
+    def used(batches):
+        counter, total = UnigramCounter(start), Counter()
+        for batch in batches:
+            total.update(counter.count_pieces(dict(zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True))))
+        found = [(piece, n) for piece, n in total.items() if piece in counter.scores]
+        yield pa.record_batch([pa.array([p for p, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["piece", "n"])
+
+    words = docs.select(F.col(text).alias("text")).mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = words.mapInArrow(used, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    uses = {row.piece: row.n for row in counts}
+    total = log(sum(uses.values()) + len(pieces) / 2 + 1)
+    learnt = [(piece, log(uses.get(piece, 0) + 0.5) - total) for piece in pieces]
+    return _tokenizer_file(learnt)
+
+
+def _tokenizer_file(learnt: list[tuple[str, float]]) -> str:
+    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+
+    least = min((score for _, score in learnt), default=0.0)
+    own = {piece for piece, _ in learnt}
+    vocabulary = [(piece, least) for piece in (UNKNOWN, *BYTES) if piece not in own] + learnt
+    names = [piece for piece, _ in vocabulary]
+    tokenizer = Tokenizer(models.Unigram(vocabulary, names.index(UNKNOWN), True))
+    # words end at white space and at the four separators that Python's split() takes for it
+    spaces = pre_tokenizers.Split(Regex(r"[\s\x{1c}-\x{1f}]+"), "removed")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([spaces, pre_tokenizers.Metaspace(START, "always", False)])
+    return tokenizer.to_str()
+
+
+@lru_cache(maxsize=1)
+def _counter(model: str) -> UnigramCounter:
+    return UnigramCounter([(piece, score) for piece, score in json.loads(model)["model"]["vocab"]])
+
+
+def count_tokens(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+    """Add ``n_tokens`` (long), the tokens of every whole text under a model that ``learn_unigram`` made.
 
     Null texts and texts of white space have none. Other columns are passed on;
     one named ``n_tokens`` is replaced.
     """
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(_counter(pieces).count_batch(texts.fill_null("").to_pylist()), pa.int64())
+        return pa.array(_counter(model).count_batch(texts.fill_null("").to_pylist()), pa.int64())
 
     return docs.withColumn("n_tokens", F.arrow_udf(count, "long")(docs[text]))

@@ -1,6 +1,8 @@
 """Tokens and vectors, compared with the tokenizer libraries and plain Python on rows made up for these tests."""
 
 import base64
+import json
+import math
 import os
 from hashlib import sha256
 from random import Random
@@ -8,10 +10,11 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from sylvan.llm.byte_bpe import SPLIT, encode_decode, load
 from sylvan.llm.packing import pack_documents, pack_lengths
-from sylvan.llm.token_counts import UnigramCounter, count_tokens
+from sylvan.llm.token_counts import count_tokens, learn_unigram, sentencepiece_vocabulary
 from sylvan.llm.token_files import FrameReader, FrameWriter, read_token_files, write_token_files
 from sylvan.llm.top_k import SortedLists, top_k
 from sylvan.llm.units import tokenizer_units
@@ -63,8 +66,6 @@ def test_bpe_on_a_tiny_vocabulary_with_ties():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_stretches_give_the_ids_of_whole_texts(texts, name):
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
     whole = [as_bytes(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -156,31 +157,33 @@ def test_reading_stops_early_when_few_vectors_stand_out():
     assert found.tolist() == [19, 18, 17, 16, 15] and scores[0] == 4 * 1019
 
 
-def test_token_counts_match_the_best_cut_of_each_word(spark, docs, texts):
+ODD_TEXTS = ["", "  ", "▁", "▁▁ab ▁b", "<0x41> <unk>", "a\x1cb\u00a0c\u2003d\x85e", "日本語 🙂🙂 é", "ab" * 3000, "the\nthe\tthe"]
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_token_counts_equal_those_of_the_tokenizer_library(spark, texts, small):
     pieces = ("▁", "a", "b", "▁a", "ab", "▁ab", "aba", "é", "the", "▁the", "!")
-    counter = UnigramCounter(pieces)
+    pieces = pieces if small else sentencepiece_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    rows = [None, *ODD_TEXTS, *texts[:300]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    model = learn_unigram(docs, pieces)
+    library = Tokenizer.from_str(model)
+    found = {r.doc_id: r.n_tokens for r in count_tokens(docs, model).collect()}
+    for k, text in enumerate(rows):
+        assert found[k] == len(library.encode(text or "", add_special_tokens=False).ids), text
 
-    def plain(word):
-        """Best score and fewest tokens over all cuts, from the end."""
-        best = {len(word): (0.0, 0)}
-        for at in range(len(word) - 1, -1, -1):
-            size = len(word[at].encode())
-            ways = [(best[at + 1][0] + size * counter.byte_score, -(size - best[at + 1][1]))]
-            for end in range(at + 1, min(len(word), at + 5) + 1):
-                if word[at:end] in counter.scores:
-                    ways.append((best[end][0] + counter.scores[word[at:end]], best[end][1] - 1))
-            best[at] = max(ways, key=lambda w: (round(w[0], 6), w[1]))
-        return -best[0][1]
 
-    found = {r.doc_id: r.n_tokens for r in count_tokens(docs, pieces).collect()}
-    for k, text in enumerate(["", *texts[:300]]):
-        assert found[k] == sum(plain("▁" + word) for word in text.split())
+def test_unigram_scores_follow_the_use_of_pieces(spark):
+    docs = spark.createDataFrame([("ab ab ab c",), ("ab c",), (None,)], "text string")
+    scores = dict(json.loads(learn_unigram(docs, ("▁ab", "▁", "c", "zz")))["model"]["vocab"])
+    # the cuts hold four times the first piece and twice each of the next two
+    assert [round(scores[p], 9) for p in ("▁ab", "▁", "c", "zz")] == [round(math.log((n + 0.5) / 11), 9) for n in (4, 2, 2, 0)]
 
 
 def test_empty_tables(spark, docs, scratch):
     none, definition = docs.limit(0), open(tokenizer_file("byte_bpe_50k.json")).read()
     assert pack_documents(none, definition, 2).count() == 0
     assert write_token_files(none, f"file://{scratch}/none", definition, 2).count() == 0
-    assert count_tokens(none, ("a",)).count() == 0
+    assert count_tokens(none, learn_unigram(none, ("a",))).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k(vectors, vectors).count() == 0
