@@ -37,13 +37,14 @@ class UnigramCounter:
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         self.scores = dict(vocabulary)
-        self.longest = max(map(len, self.scores), default=1)
         self.unknown = min(self.scores.values(), default=0.0) - PENALTY
+        # all ends of pieces, so that a search to the left stops where no piece can follow
+        self.ends = {piece[k:]: -inf for piece in self.scores for k in range(1, len(piece))} | self.scores
         self.known: dict[str, int] = {}
 
     def passes(self, words: set[str]) -> Iterator[tuple[str, str, list[int], list[int]]]:
         """Each word, its marked form, and for every place in that the tokens before it and the start of the last one."""
-        find, longest, unknown = self.scores.get, self.longest, self.unknown
+        find, unknown = self.ends.get, self.unknown
         last, best, tokens, starts = "", [0.0], [0], [0]
         for marked, word in sorted((word if word.startswith(START) else START + word, word) for word in words):
             shared, most = 0, min(len(marked), len(last))
@@ -52,10 +53,13 @@ class UnigramCounter:
             del best[shared + 1 :], tokens[shared + 1 :], starts[shared + 1 :]
             for end in range(shared + 1, len(marked) + 1):
                 top, start = -inf, -1
-                for first in range(max(0, end - longest), end):
+                for first in range(end - 1, -1, -1):
                     score = find(marked[first:end])
-                    if score is not None and best[first] + score > top:
-                        top, start = best[first] + score, first
+                    if score is None:
+                        break
+                    score += best[first]
+                    if score >= top:  # of equal cuts, the one with the longest last piece
+                        top, start = score, first
                 n = 1
                 if best[end - 1] + unknown > top:
                     top, start, n = best[end - 1] + unknown, end - 1, len(marked[end - 1].encode("utf-8", "surrogatepass"))
