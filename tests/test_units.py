@@ -52,6 +52,28 @@ def test_delimited_round_trip(spark, scratch):
     ]
 
 
+def test_plain_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up rows with quotes, line breaks and edge spaces at the borders of fields.
+    rows = [(i, f'line\n"{i}"', None if i % 3 else "", f" end {i}\r") for i in range(1, 301)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string, c string")
+    path = os.path.join(scratch, "out.csv")
+    files.write_delimited(df, path, order=[F.col("id")])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        back = files.read_delimited(spark, path, df.schema)
+        assert " csv" not in back._jdf.queryExecution().optimizedPlan().toString()  # Spark reads such a file in one task
+        got = sorted(tuple(r) for r in back.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, *row) for i, row in enumerate(rows, start=1)]
+
+
+def test_columns_that_only_serve_the_order_are_not_kept(spark):
+    df = spark.createDataFrame([(g, v, "x" * v) for g in (1, 2) for v in range(5)], "g int, v int, text string")
+    rows = with_seq_within(df, ["g"], [F.col("v").desc()], keep=["g", "text"])
+    assert rows.columns == ["g", "text", "seq"] and all(r.seq == 5 - len(r.text) for r in rows.collect())
+
+
 def test_human_size_rounds_half_even():
     assert files.human_size(1048576) == "1.00M"
     assert files.human_size(5242) == "0.00M"
