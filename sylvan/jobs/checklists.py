@@ -16,11 +16,11 @@ from sylvan.sources.name_docs import scan_checklists, scan_name_docs as _scan_na
 
 
 def _rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Every source's checklist rows with their documents, materialised once per session."""
+    """Every source's checklist rows with their documents; who is in which list is worked out once per session."""
     cl = scan_checklists(spark, tables)
-    if "rows_with_doc" not in cl.derived:
-        cl.derived["rows_with_doc"], _ = materialize(ck.checklist_rows(cl, with_doc=True), "checklist-rows")
-    return cl.derived["rows_with_doc"]
+    if "members" not in cl.derived:
+        cl.derived["members"], _ = materialize(ck.checklist_members(cl, ck.source_targets(cl)), "checklist-members")
+    return ck.describe_members(cl, cl.derived["members"], with_doc=True)
 
 
 def scan_name_docs(spark: SparkSession, tables: str) -> DataFrame:

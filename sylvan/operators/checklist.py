@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sylvan.functions.text import trim_spaces
 from sylvan.plans.lineage import build_lineage
-from sylvan.plans.numbering import with_seq_within
+from sylvan.plans.numbering import with_global_seq, with_seq_within
 from sylvan.plans.storage import materialize
 from sylvan.sources.name_docs import Checklists
 
@@ -178,7 +178,15 @@ def checklist_rows(
     ``doc``.
     """
     targets = source_targets(cl) if targets is None else targets
-    members = checklist_members(cl, targets, key, synonym_keys)
+    return describe_members(cl, checklist_members(cl, targets, key, synonym_keys), key, with_doc)
+
+
+def describe_members(cl: Checklists, members: DataFrame, key: str = "source_id", with_doc: bool = False) -> DataFrame:
+    """The rows of ``checklist_rows`` for the documents of ``checklist_members``.
+
+    A document stands in many lists, so only the members are worth keeping: this
+    join reads no more of the documents than the columns that are used.
+    """
     docs = cl.docs.withColumnRenamed("id", "_doc")
     rows = members.join(docs, F.col("doc_id") == F.col("_doc"))
     role = F.col("role_s")
@@ -211,19 +219,32 @@ def path_order(path: Column, role: Column, alpha: Column, cid: Column) -> Column
     )
 
 
+def ordered_lists(rows: DataFrame, key: str, order: Column, columns: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """Number the rows of each list in an order that depends on their documents alone.
+
+    The documents are sorted once, and the lists then by the places of their
+    documents, so that no text is sorted or moved once for every list that holds it.
+    Returns the lists (``key``, ``featured``, ``place``, ``seq``) and the documents
+    (``place`` and ``columns``).
+    """
+    docs = rows.select("doc_id", order.alias("_order"), *columns).dropDuplicates(["doc_id"])
+    kept = [c for c in docs.columns if c != "_order"]
+    docs = with_global_seq(docs, [F.col("_order").asc(), F.col("doc_id").asc()], "place", keep=kept)
+    members = rows.select(key, "doc_id", "featured").join(docs.select("doc_id", "place"), "doc_id").drop("doc_id")
+    return with_seq_within(members, [key], [F.col("place").asc()]), docs.drop("doc_id")
+
+
 def checklist_flat(rows: DataFrame, key: str = "source_id") -> DataFrame:
     """The flat 12-column checklist table, numbered per list in path order.
 
     ``rows`` must come from ``checklist_rows(..., with_doc=True)``.
     """
     d = F.col("doc")
-    flat = rows.select(
-        key,
-        "catalogue_id",
+    columns = [
+        F.col("catalogue_id"),
         F.col("doc.full_name_string_plain_s").alias("scientific_name"),
         F.col("role").alias("taxonomic_status"),
-        F.col("featured").cast("int").alias("named_in_list"),
-        "rank",
+        F.col("rank"),
         F.when(F.col("role") == ACCEPTED, F.col("parent_id")).alias("parent_id"),
         F.when(F.col("role") == SYNONYM, F.col("parent_id")).alias("accepted_id"),
         F.col("path").alias("name_path"),
@@ -231,10 +252,10 @@ def checklist_flat(rows: DataFrame, key: str = "source_id") -> DataFrame:
         d["authors_string_s"].alias("authors"),
         F.coalesce(d["citation_micro_t"], d["citation_micro_s"]).alias("micro_citation"),
         d["nomenclatural_status_s"].alias("nomenclatural_status"),
-        path_order(F.col("path"), F.col("role"), d["full_name_string_alpha_s"], F.col("catalogue_id")).alias("_order"),
-    )
-    numbered = with_seq_within(flat, [key], [F.col("_order").asc()])
-    return numbered.select(
+    ]
+    order = path_order(F.col("path"), F.col("role"), d["full_name_string_alpha_s"], F.col("catalogue_id"))
+    lists, docs = ordered_lists(rows, key, order, columns)
+    return lists.withColumn("named_in_list", F.col("featured").cast("int")).join(docs, "place").select(
         key, "seq", "catalogue_id", "scientific_name", "taxonomic_status", "named_in_list", "rank",
         "parent_id", "accepted_id", "name_path", "name_no_authors", "authors", "micro_citation",
         "nomenclatural_status",

@@ -1,5 +1,6 @@
 """Display names of a printed checklist, worked out by hand."""
 
+from sylvan.operators import outline as outline_module
 from sylvan.operators.outline import abbreviate_genus
 
 
@@ -20,3 +21,14 @@ def test_genus_is_shortened_where_the_reader_has_just_seen_it(spark):
     )
     shown = {(r.source_id, r.seq): r.display_name for r in abbreviate_genus(outline).collect()}
     assert shown == {(source, seq): display for source, seq, *_, display in rows}
+
+
+def test_neighbours_are_found_across_the_borders_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(outline_module, "BLOCK", 2)
+    rows = [(1, seq, f"n{seq}", "synonym", 1, ("Ilex", f"Ilex a{seq}")) for seq in range(1, 8)]
+    outline = spark.createDataFrame(
+        rows, "source_id long, seq long, catalogue_id string, role string, depth int, "
+        "doc struct<genus_string_s: string, full_name_string_html_s: string>",
+    )
+    shown = [r.display_name for r in abbreviate_genus(outline).orderBy("seq").collect()]
+    assert shown == ["Ilex a1", *(f"I. a{seq}" for seq in range(2, 8))]
