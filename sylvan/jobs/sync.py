@@ -15,6 +15,7 @@ from sylvan.operators import sync
 from sylvan.operators import values as vals
 from sylvan.plans.numbering import with_global_seq
 from sylvan.plans.storage import work_dir
+from sylvan.sinks.files import list_dir
 from sylvan.sources.name_docs import scan_checklists
 from sylvan.sources.tables import read_table
 from sylvan.streaming import index_sync as stream
@@ -53,8 +54,12 @@ def dependency_gated_sync(spark: SparkSession, tables: str) -> DataFrame:
     return sync.dependency_gated_sync(changes, index)
 
 
-def _stream_of(spark: SparkSession, tables: str):
-    return stream.change_stream(spark, tables, "index_changes.parquet")
+def _stream_of(spark: SparkSession, tables: str) -> DataFrame:
+    """The change table as a stream, whether it is one file or a folder of files."""
+    name = "index_changes.parquet"
+    if (name, True) in ((entry, is_folder) for entry, is_folder, _ in list_dir(spark, tables)):
+        return stream.change_stream(spark, f"{tables.rstrip('/')}/{name}", "*")
+    return stream.change_stream(spark, tables, name)
 
 
 def portal_index_sync(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ replay and many changes of one document.
 import datetime as dt
 import os
 
+from sylvan.jobs import sync
 from sylvan.operators.sync import latest
 from sylvan.streaming import index_sync as stream
 
@@ -95,3 +96,10 @@ def test_only_changed_taxa_are_pushed(spark, scratch):
     assert push(("a", "new"), ("b", "x")) == []
     assert push(("a", "new"), ("b", "y"), ("c", "z")) == ["b", "c"]
     assert {r.id: r.body for r in stream.read_index(spark, scratch).collect()} == {"f": "x", "a": "new", "b": "y", "c": "z"}
+
+
+def test_change_table_may_be_a_folder_of_files(spark, scratch):
+    rows = [row for batch in _batches() for row in batch]
+    spark.createDataFrame(rows, stream.CHANGE_SCHEMA).repartition(3).write.parquet(os.path.join(scratch, "index_changes.parquet"))
+    assert {(r.kind, r.id): r.seq for r in sync.portal_index_sync(spark, scratch).collect()} == {("facet", "f1"): 6, ("score", "s1"): 3, ("taxon", "t1"): 5}
+    assert {r.kind: r.changes for r in sync.change_stream_latest(spark, scratch).collect()} == {"facet": 2, "score": 3, "taxon": 1}
