@@ -2,7 +2,9 @@ import pytest
 
 from compare import assert_same
 from sylvan.jobs import checklists as jobs
+from sylvan.jobs import exports
 from sylvan.operators.sql import statement
+from sylvan.sources.name_docs import scan_checklists
 
 QUERIES = [
     "scan_name_docs",
@@ -27,3 +29,15 @@ def test_matches_duckdb(spark, sf01, odd, name):
     for tables in (sf01, odd):
         n = assert_same(getattr(jobs, name)(spark, tables), tables, statement(name))
         assert n > 0
+
+
+def test_documents_are_not_kept_once_for_every_list(spark, sf001):
+    jobs.checklist_appendix(spark, sf001)
+    assert scan_checklists(spark, sf001).derived["members"].columns == ["source_id", "doc_id", "featured"]
+
+
+def test_exports_keep_only_who_is_in_which_list(spark, sf001):
+    lists = scan_checklists(spark, sf001)
+    rows = exports.request_rows(lists, exports.claimed_requests(lists, "html"))
+    kept = [f for f in rows.inputFiles() if "/export-" in f]
+    assert kept and spark.read.parquet(*kept).columns == ["request_id", "doc_id", "featured"]
