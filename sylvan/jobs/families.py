@@ -46,7 +46,7 @@ def write_family_partitions(
     """
     spark = bb.spark
     skip = fresh_families(spark, folder, max_age, now)
-    rows = fam.family_rows(bb)
+    rows = fam.family_rows(bb, EXPORT_COLUMNS[1:])
     if skip:
         rows = rows.filter(~F.col(FAMILY_KEY).isin(skip))
     (

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.operators.lookups import accepted_at_rank
-from sylvan.operators.preorder import preorder_keys
+from sylvan.operators.lookups import NAME_ROW_COLUMNS, accepted_at_rank
+from sylvan.operators.preorder import ACCEPTED_SLOT, preorder_keys
 from sylvan.plans.numbering import with_seq_within
 from sylvan.sources.tables import Backbone
 
 
-def family_rows(bb: Backbone) -> DataFrame:
+def family_rows(bb: Backbone, columns: Sequence[str] = NAME_ROW_COLUMNS) -> DataFrame:
     """Preorder rows of each accepted family's subtree, the family first, numbered per family.
 
     A row belongs to the family whose path key prefixes its own: the family
     itself, its descendants, their synonyms and the unplaced names under its
-    genera. Columns: ``family_catalogue_id``, ``seq`` and the name-row columns.
+    genera. Columns: ``family_catalogue_id``, ``seq`` and ``columns`` of the names.
     """
-    rows = preorder_keys(bb)
+    rows = preorder_keys(bb).select("sort_key", *dict.fromkeys(["catalogue_id", *columns]))
     fams = accepted_at_rank(bb, "family").select(F.col("catalogue_id").alias("family_catalogue_id"))
-    steps = rows.select("*", F.posexplode(F.transform("sort_key", lambda s: s["catalogue_id"])).alias("_pos", "_step"))
-    under = steps.join(fams, F.col("_step") == F.col("family_catalogue_id")).filter(
-        F.get(F.col("sort_key"), F.col("_pos"))["slot"] == 0
-    )
-    under = under.drop("_pos", "_step")
-    return with_seq_within(under, ["family_catalogue_id"], [F.col("sort_key").asc(), F.col("catalogue_id").asc()]).drop(
-        "sort_key"
-    )
+    accepted = F.transform(F.filter("sort_key", lambda s: s["slot"] == ACCEPTED_SLOT), lambda s: s["catalogue_id"])
+    under = rows.select("*", F.explode(accepted).alias("family_catalogue_id")).join(fams, "family_catalogue_id")
+    order = [F.col("sort_key").asc(), F.col("catalogue_id").asc()]
+    return with_seq_within(under, ["family_catalogue_id"], order, keep=["family_catalogue_id", *columns])
 
 
 def check_links(rows: DataFrame) -> DataFrame:
