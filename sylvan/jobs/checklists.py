@@ -15,12 +15,21 @@ from sylvan.plans.storage import materialize
 from sylvan.sources.name_docs import scan_checklists, scan_name_docs as _scan_name_docs
 
 
-def _rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Every source's checklist rows with their documents; who is in which list is worked out once per session."""
+def _documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents of every source's checklist with their lists; who is in which list is worked out once per session."""
+    return _described(spark, tables, by_document=True)
+
+
+def _described(spark: SparkSession, tables: str, by_document: bool) -> DataFrame:
     cl = scan_checklists(spark, tables)
     if "members" not in cl.derived:
         cl.derived["members"], _ = materialize(ck.checklist_members(cl, ck.source_targets(cl)), "checklist-members")
-    return ck.describe_members(cl, cl.derived["members"], with_doc=True)
+    return ck.describe_members(cl, cl.derived["members"], with_doc=True, by_document=by_document)
+
+
+def _rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every source's checklist rows with their documents."""
+    return _described(spark, tables, by_document=False)
 
 
 def scan_name_docs(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,20 +71,20 @@ def checklist_appendix(spark: SparkSession, tables: str) -> DataFrame:
 
 def common_ancestor(spark: SparkSession, tables: str) -> DataFrame:
     """Where each source's printed tree starts."""
-    return ck.common_ancestor(scan_checklists(spark, tables), _rows(spark, tables))
+    return ck.common_ancestor(scan_checklists(spark, tables), _documents(spark, tables))
 
 
 def checklist_outline(spark: SparkSession, tables: str) -> DataFrame:
     """Nesting marks of every source's printed tree."""
     cl = scan_checklists(spark, tables)
-    rows = _rows(spark, tables)
+    rows = _documents(spark, tables)
     return ol.checklist_outline(rows, ck.common_ancestor(cl, rows)).drop("doc")
 
 
 def abbreviate_genus(spark: SparkSession, tables: str) -> DataFrame:
     """Display names of every source's printed tree with genera abbreviated."""
     cl = scan_checklists(spark, tables)
-    rows = _rows(spark, tables)
+    rows = _documents(spark, tables)
     return ol.abbreviate_genus(ol.checklist_outline(rows, ck.common_ancestor(cl, rows)))
 
 

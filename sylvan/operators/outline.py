@@ -41,7 +41,7 @@ def _slashes(path: Column) -> Column:
 def checklist_outline(rows: DataFrame, start: DataFrame, key: str = "source_id") -> DataFrame:
     """Rows of each printed tree with their nesting marks.
 
-    ``rows`` is ``checklist_rows(..., with_doc=True)``; ``start`` gives each
+    ``rows`` is as for ``checklist_flat``; ``start`` gives each
     list's first printed node (``common_ancestor``). From that node on, in path
     order: ``depth`` counts levels below it, ``opens`` the levels opened before
     the row, ``closes`` the levels closed after it (the last row closes all, so
@@ -57,8 +57,7 @@ def checklist_outline(rows: DataFrame, start: DataFrame, key: str = "source_id")
     )
     shown = F.struct(*(F.col(f"doc.{c}").alias(c) for c in SHOWN_FIELDS)).alias("doc")
     columns = [F.col("catalogue_id"), F.col("role"), F.col("rank"), _slashes(F.col("path")).alias("_level"), shown]
-    lists, docs = ordered_lists(rows.filter(F.col("path").isNotNull()), key, order, columns)
-    lists = lists.join(docs.select("place", "role", "_level"), "place")
+    lists, docs = ordered_lists(rows.filter(F.col("path").isNotNull()), key, order, columns, beside=["role", "_level"])
     starts = start.join(docs.select("catalogue_id", "place", F.col("_level").alias("_base")), "catalogue_id")
     starts = starts.join(lists.select(key, "place", F.col("seq").alias("_first")), [key, "place"]).select(key, "_base", "_first")
     tree = lists.join(F.broadcast(starts), key).where("seq >= _first").select(

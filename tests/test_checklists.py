@@ -3,6 +3,7 @@ import pytest
 from compare import assert_same
 from sylvan.jobs import checklists as jobs
 from sylvan.jobs import exports
+from sylvan.operators import checklist as ck
 from sylvan.operators.sql import statement
 from sylvan.sources.name_docs import scan_checklists
 
@@ -41,3 +42,9 @@ def test_exports_keep_only_who_is_in_which_list(spark, sf001):
     rows = exports.request_rows(lists, exports.claimed_requests(lists, "html"))
     kept = [f for f in rows.inputFiles() if "/export-" in f]
     assert kept and spark.read.parquet(*kept).columns == ["request_id", "doc_id", "featured"]
+
+
+def test_membership_has_one_row_per_document(spark, sf001):
+    lists = scan_checklists(spark, sf001)
+    members = ck.checklist_members(lists, ck.source_targets(lists))
+    assert members.count() == members.select("doc_id").distinct().count()
