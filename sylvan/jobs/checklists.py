@@ -61,7 +61,7 @@ def checklist_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def checklist_flat(spark: SparkSession, tables: str) -> DataFrame:
     """The flat 12-column table of every source checklist."""
-    return ck.checklist_flat(_rows(spark, tables))
+    return ck.checklist_flat(_documents(spark, tables))
 
 
 def checklist_appendix(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,3 +48,14 @@ def test_membership_has_one_row_per_document(spark, sf001):
     lists = scan_checklists(spark, sf001)
     members = ck.checklist_members(lists, ck.source_targets(lists))
     assert members.count() == members.select("doc_id").distinct().count()
+
+
+def _documents_and_rows(spark, tables):
+    lists = scan_checklists(spark, tables)
+    members = ck.checklist_members(lists, ck.source_targets(lists))
+    return [ck.describe_members(lists, members, with_doc=True, by_document=whole) for whole in (True, False)]
+
+
+def test_flat_lists_of_whole_documents(spark, sf001):
+    documents, rows = (ck.checklist_flat(r).collect() for r in _documents_and_rows(spark, sf001))
+    assert documents and sorted(documents, key=str) == sorted(rows, key=str)
