@@ -66,7 +66,7 @@ def checklist_flat(spark: SparkSession, tables: str) -> DataFrame:
 
 def checklist_appendix(spark: SparkSession, tables: str) -> DataFrame:
     """Unplaced then deprecated names of every source checklist."""
-    return ck.checklist_appendix(_rows(spark, tables))
+    return ck.checklist_appendix(_documents(spark, tables))
 
 
 def common_ancestor(spark: SparkSession, tables: str) -> DataFrame:

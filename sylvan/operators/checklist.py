@@ -343,14 +343,10 @@ def checklist_flat(rows: DataFrame, key: str = "source_id") -> DataFrame:
 
 def checklist_appendix(rows: DataFrame, key: str = "source_id") -> DataFrame:
     """Per list, the unplaced names and then the deprecated names, each by name."""
-    loose = rows.filter(F.col("role").isin(UNPLACED, DEPRECATED)).select(
-        key, "role", "name", "catalogue_id",
-        F.when(F.col("role") == UNPLACED, 0).otherwise(1).alias("_section"),
-    )
-    numbered = with_seq_within(
-        loose, [key], [F.col("_section").asc(), F.col("name").asc_nulls_first(), F.col("catalogue_id").asc()]
-    )
-    return numbered.select(key, "seq", "role", "name", "catalogue_id")
+    order = F.struct((F.col("role") == DEPRECATED).alias("section"), "name", F.col("catalogue_id").alias("cid"))
+    columns = [F.col("role"), F.col("name"), F.col("catalogue_id")]
+    lists, docs = ordered_lists(rows.filter(F.col("role").isin(UNPLACED, DEPRECATED)), key, order, columns)
+    return lists.join(docs, "place").select(key, "seq", "role", "name", "catalogue_id")
 
 
 def common_ancestor(cl: Checklists, rows: DataFrame, key: str = "source_id") -> DataFrame:

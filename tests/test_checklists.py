@@ -59,3 +59,8 @@ def _documents_and_rows(spark, tables):
 def test_flat_lists_of_whole_documents(spark, sf001):
     documents, rows = (ck.checklist_flat(r).collect() for r in _documents_and_rows(spark, sf001))
     assert documents and sorted(documents, key=str) == sorted(rows, key=str)
+
+
+def test_appendices_of_whole_documents(spark, sf001):
+    documents, rows = (ck.checklist_appendix(r).collect() for r in _documents_and_rows(spark, sf001))
+    assert documents and sorted(documents, key=str) == sorted(rows, key=str)
