@@ -90,17 +90,17 @@ def abbreviate_genus(spark: SparkSession, tables: str) -> DataFrame:
 
 def coldp_names(spark: SparkSession, tables: str) -> DataFrame:
     """Exchange-format name table of every source checklist."""
-    return coldp.coldp_names(_rows(spark, tables))
+    return ck.in_each_list(coldp.coldp_names(_documents(spark, tables), "lists"))
 
 
 def coldp_taxa(spark: SparkSession, tables: str) -> DataFrame:
     """Exchange-format taxon table of every source checklist."""
-    return coldp.coldp_taxa(_rows(spark, tables))
+    return ck.in_each_list(coldp.coldp_taxa(_documents(spark, tables), "lists"))
 
 
 def coldp_synonyms(spark: SparkSession, tables: str) -> DataFrame:
     """Exchange-format synonym table of every source checklist."""
-    return coldp.coldp_synonyms(_rows(spark, tables))
+    return ck.in_each_list(coldp.coldp_synonyms(_documents(spark, tables), "lists"))
 
 
 def coldp_references(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from compare import assert_same
 from sylvan.jobs import checklists as jobs
 from sylvan.jobs import exports
 from sylvan.operators import checklist as ck
+from sylvan.operators import coldp
 from sylvan.operators.sql import statement
 from sylvan.sources.name_docs import scan_checklists
 
@@ -64,3 +65,10 @@ def test_flat_lists_of_whole_documents(spark, sf001):
 def test_appendices_of_whole_documents(spark, sf001):
     documents, rows = (ck.checklist_appendix(r).collect() for r in _documents_and_rows(spark, sf001))
     assert documents and sorted(documents, key=str) == sorted(rows, key=str)
+
+
+def test_synonyms_are_described_once_for_all_lists(spark, sf001):
+    documents, rows = _documents_and_rows(spark, sf001)
+    described = coldp.coldp_synonyms(documents, "lists")
+    assert described.count() == documents.where("role = 'synonym'").count()
+    assert sorted(ck.in_each_list(described).collect()) == sorted(coldp.coldp_synonyms(rows).collect())
