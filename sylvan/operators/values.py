@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators.checklist import ACCEPTED, SYNONYM, doc_lineage, resolve_ids, source_targets
 from sylvan.plans.numbering import with_global_seq
+from sylvan.plans.storage import materialize, materialize_observed
 from sylvan.sources.name_docs import Checklists
 
 VALUE_TYPE = "array<struct<facet_value_id:bigint,source_id:bigint>>"
@@ -79,22 +80,31 @@ def species_counts(cl: Checklists) -> DataFrame:
 
     A species carries the values of its own taxon and of the taxa below it.
     Columns ``taxon_id`` (the document), ``facet_value_id``, ``rank``, ``species``.
+
+    Counts climb the tree one level at a time: a species has one parent, so a taxon's
+    count is the sum over its children, and no species is copied to all taxa above it.
     """
-    accepted = cl.docs.filter(F.col("role_s") == ACCEPTED).select("id", F.col("rank_s").alias("rank"))
-    species = accepted.where("rank = 'species'").select(F.col("id").alias("species_id"))
-    above = doc_lineage(cl).select("id", "ancestors")
-    marked = _taxa_of(cl, source_targets(cl)).select(F.col("taxon_doc").alias("id"), "source_id").distinct()
-    marked = marked.join(_source_values(cl), "source_id").select("id", "facet_value_id").distinct()
-    carried = (
-        marked.join(above, "id")
-        .select(F.explode(F.concat("ancestors", F.array("id"))).alias("species_id"), "facet_value_id")
-        .join(species, "species_id")
-        .distinct()
-    )
-    counts = (
-        carried.join(above, F.col("species_id") == F.col("id"))
-        .select(F.explode("ancestors").alias("taxon_id"), "facet_value_id")
-        .groupBy("taxon_id", "facet_value_id")
-        .agg(F.count(F.lit(1)).alias("species"))
+    ranks = cl.docs.filter(F.col("role_s") == ACCEPTED).select("id", F.col("rank_s").alias("rank"))
+    parent = F.get("ancestors", F.size("ancestors") - 1).alias("parent")
+    nodes, seen = materialize_observed(
+        doc_lineage(cl).select("id", parent, "depth").join(ranks, "id"), "taxa", {"deepest": F.max("depth")}
     )
-    return counts.join(accepted, F.col("taxon_id") == F.col("id")).select("taxon_id", F.col("facet_value_id").cast("bigint").alias("facet_value_id"), "rank", "species")
+    marked = _taxa_of(cl, source_targets(cl)).select(F.col("taxon_doc").alias("id"), "source_id").distinct()
+    marked = marked.join(_source_values(cl), "source_id").select("id", F.col("facet_value_id").cast("bigint").alias("facet_value_id"))
+    marked, _ = materialize(marked.distinct().join(nodes.select("id", "depth"), "id"), "taxon-marks")
+    counts = climbed = None
+    for depth in range(-1 if seen["deepest"] is None else seen["deepest"], -1, -1):
+        # a value that a taxon has itself, or that one below it has, with the species below that carry it
+        found = marked.where(F.col("depth") == depth).select("id", "facet_value_id", F.lit(0).cast("bigint").alias("species"))
+        if climbed is not None:
+            found = found.unionByName(climbed)
+        found = found.groupBy("id", "facet_value_id").agg(F.sum("species").alias("species"))
+        level, _ = materialize(found.join(nodes.where(F.col("depth") == depth).drop("depth"), "id"), "species-level")
+        counts = level if counts is None else counts.unionByName(level)
+        climbed = level.where("parent IS NOT NULL").groupBy(F.col("parent").alias("id"), "facet_value_id").agg(
+            F.sum(F.col("species") + F.coalesce(F.col("rank") == "species", F.lit(False)).cast("int")).alias("species")
+        )
+    columns = [F.col("id").alias("taxon_id"), "facet_value_id", "rank", "species"]
+    if counts is None:
+        return marked.join(ranks, "id").withColumn("species", F.lit(0).cast("bigint")).select(*columns)
+    return counts.where("species > 0").select(*columns)

@@ -21,6 +21,12 @@ def test_matches_duckdb(spark, sf01, odd, name):
         assert_same(getattr(reconciliation, name)(spark, tables), tables, statement(name))
 
 
+def test_species_are_not_copied_to_every_taxon_above_them(spark, sf001):
+    counts = reconciliation.facet_species_counts(spark, sf001)
+    assert "explode(ancestors" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert not counts.isEmpty()
+
+
 def test_components_of_chains_loops_and_stars(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(60, 59), (59, 58), (58, 60)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
