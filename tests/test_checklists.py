@@ -72,3 +72,9 @@ def test_synonyms_are_described_once_for_all_lists(spark, sf001):
     described = coldp.coldp_synonyms(documents, "lists")
     assert described.count() == documents.where("role = 'synonym'").count()
     assert sorted(ck.in_each_list(described).collect()) == sorted(coldp.coldp_synonyms(rows).collect())
+
+
+def test_requests_read_each_document_once(spark, sf001):
+    lists = scan_checklists(spark, sf001)
+    rows = exports.request_rows(lists, exports.claimed_requests(lists, "csv"))
+    assert rows.count() == rows.select("doc_id").distinct().count() > 0
