@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import families as fam
 from sylvan.operators import gates
-from sylvan.operators.hierarchy import placed_family_order
+from sylvan.operators.hierarchy import placed_families
 from sylvan.operators.lookups import placed_names, unplaced_names
 from sylvan.operators.roles import current_ids
 from sylvan.plans.storage import work_dir
@@ -80,13 +80,13 @@ def family_partitions(spark: SparkSession, tables: str) -> DataFrame:
 def check_links(spark: SparkSession, tables: str) -> DataFrame:
     """Links of the whole name export that point outside it."""
     bb = scan_backbone(spark, tables)
-    return fam.check_links(placed_names(bb).unionByName(unplaced_names(bb)))
+    return fam.check_links(placed_names(bb, fam.LINK_COLUMNS).unionByName(unplaced_names(bb, fam.LINK_COLUMNS)))
 
 
 def current_placements(bb: Backbone) -> DataFrame:
     """``(name_id, family)``: each placed name's current ID and family."""
     cids = current_ids(bb)
-    return placed_family_order(bb).join(cids, "name_id").select(F.col("catalogue_id").alias("name_id"), "family")
+    return placed_families(bb).join(cids, "name_id").select(F.col("catalogue_id").alias("name_id"), "family")
 
 
 def family_files_publish(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,7 +96,7 @@ def family_files_publish(spark: SparkSession, tables: str) -> DataFrame:
     folder = work_dir(spark, "family-files")
     write_family_partitions(bb, f"{folder}/families")
     written = read_family_partitions(spark, f"{folder}/families")
-    violations = fam.check_links(placed_names(bb).unionByName(unplaced_names(bb)))
+    violations = fam.check_links(placed_names(bb, fam.LINK_COLUMNS).unionByName(unplaced_names(bb, fam.LINK_COLUMNS)))
     archived = read_table(spark, tables, "family_placements")
     drift = gates.placement_drift(gates.latest_snapshot(archived), current_placements(bb))
     counts = [

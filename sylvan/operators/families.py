@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from sylvan.operators.lookups import NAME_ROW_COLUMNS, accepted_at_rank
 from sylvan.operators.preorder import ACCEPTED_SLOT, preorder_keys
 from sylvan.plans.numbering import with_seq_within
+from sylvan.plans.storage import materialize
 from sylvan.sources.tables import Backbone
 
+LINK_COLUMNS = ["catalogue_id", "parent_catalogue_id", "basionym_catalogue_id"]
+
 
 def family_rows(bb: Backbone, columns: Sequence[str] = NAME_ROW_COLUMNS) -> DataFrame:
     """Preorder rows of each accepted family's subtree, the family first, numbered per family.
@@ -20,7 +23,7 @@ def family_rows(bb: Backbone, columns: Sequence[str] = NAME_ROW_COLUMNS) -> Data
     itself, its descendants, their synonyms and the unplaced names under its
     genera. Columns: ``family_catalogue_id``, ``seq`` and ``columns`` of the names.
     """
-    rows = preorder_keys(bb).select("sort_key", *dict.fromkeys(["catalogue_id", *columns]))
+    rows = preorder_keys(bb, columns).select("sort_key", *dict.fromkeys(["catalogue_id", *columns]))
     fams = accepted_at_rank(bb, "family").select(F.col("catalogue_id").alias("family_catalogue_id"))
     accepted = F.transform(F.filter("sort_key", lambda s: s["slot"] == ACCEPTED_SLOT), lambda s: s["catalogue_id"])
     under = rows.select("*", F.explode(accepted).alias("family_catalogue_id")).join(fams, "family_catalogue_id")
@@ -33,6 +36,7 @@ def check_links(rows: DataFrame) -> DataFrame:
 
     NULL links are not cited; an empty result means the export is closed.
     """
+    rows, _ = materialize(rows.select(*LINK_COLUMNS), "name-links")
     cited = rows.select(
         "catalogue_id",
         F.inline(
@@ -42,5 +46,6 @@ def check_links(rows: DataFrame) -> DataFrame:
             )
         ),
     ).filter(F.col("missing_id").isNotNull())
-    present = rows.select(F.col("catalogue_id").alias("_present")).distinct()
-    return cited.join(present, F.col("missing_id") == F.col("_present"), "left_anti").distinct()
+    # many names cite the same few IDs, so each ID is looked up once
+    missing = cited.select("missing_id").distinct().join(rows.select(F.col("catalogue_id").alias("missing_id")), "missing_id", "left_anti")
+    return cited.join(missing, "missing_id", "left_semi").select("catalogue_id", "link", "missing_id").distinct()

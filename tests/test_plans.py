@@ -1,8 +1,12 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from sylvan.jobs import checklists, hierarchy, lookups, sync
+from sylvan.operators.lookups import placed_names, unplaced_names
+from sylvan.sources.tables import scan_backbone
 
 
 def _plan(df) -> str:
@@ -41,3 +45,23 @@ def test_narrow_projection_reads_few_columns(spark, sf001):
     df = read_table(spark, sf001, "name_records").select("id", "status").filter("status = 'deprecated'")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,status:string>" in plan
+
+
+def _moved(df, column: str) -> int:
+    """How many exchanges of the plan move ``column``."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput \[\d+\]: \[.*\b{column}#", plan, re.MULTILINE))
+
+
+@pytest.fixture
+def joined_by_shuffle(spark):
+    """Tables too large to send to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_name_columns_move_once(joined_by_shuffle, sf001):
+    bb = scan_backbone(joined_by_shuffle, sf001)
+    assert _moved(placed_names(bb), "authors") == 1
+    assert _moved(unplaced_names(bb), "authors") == 1
