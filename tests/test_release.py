@@ -1,8 +1,13 @@
 """Release checks and figures, against DuckDB and on small hand-worked cases."""
 
+from itertools import combinations
+
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from compare import assert_same
 
+from sylvan.functions.spelling import meeting_pairs, shortened_keys
 from sylvan.jobs import release as jobs
 from sylvan.operators.links import broken_links
 from sylvan.operators.reconciliation import duplicate_names
@@ -64,6 +69,19 @@ def test_close_spellings_are_grouped_over_several_steps(spark):
     assert {r.authors for r in found.collect()} == {"L.", " l. "}
 
 
+def test_shortened_texts_meet_in_packed_shares():
+    texts = ["", "a", "ab", "aab", "é ß", "quercus alba", "quercus albba", "bananas"]
+    left = lambda text: {"".join(text[k] for k in kept) for n in range(3) for kept in combinations(range(len(text)), max(0, len(text) - n))}
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "kind": [7] * len(texts), "text": texts})
+    shares = pa.Table.from_batches(shortened_keys(iter([batch]), 2, 4))
+    assert sorted(shares["share"].to_pylist()) == [0, 1, 2, 3]
+    assert sum(len(keys) for keys in shares["keys"].to_pylist()) == 8 * sum(len(left(text)) for text in texts)
+    found = [meeting_pairs(shares.filter(pc.field("share") == k)).to_pylist() for k in range(4)]
+    assert {(r["x"], r["y"]) for share in found for r in share} == {
+        (x, y) for x, y in combinations(range(len(texts)), 2) if left(texts[x]) & left(texts[y])
+    }
+
+
 def test_release_changes_by_kind(spark):
     schema = "id string, name_id_s string, role_s string, accepted_id_s string, name_id_deduplicated_ss array<string>"
     a, b, c, d, e, f = (f"nam-000000000{k}" for k in range(6))
