@@ -6,6 +6,7 @@ import pytest
 
 from sylvan.jobs import checklists, hierarchy, lookups, sync
 from sylvan.operators.lookups import placed_names, unplaced_names
+from sylvan.plans import lineage
 from sylvan.sources.tables import scan_backbone
 
 
@@ -65,3 +66,15 @@ def test_name_columns_move_once(joined_by_shuffle, sf001):
     bb = scan_backbone(joined_by_shuffle, sf001)
     assert _moved(placed_names(bb), "authors") == 1
     assert _moved(unplaced_names(bb), "authors") == 1
+
+
+def test_nodes_without_children_are_joined_once(joined_by_shuffle, monkeypatch):
+    # made-up tree: a chain of four nodes, the last with 20 children
+    tree = [(1, 1), (2, 1), (3, 2), (4, 3), *((k, 4) for k in range(5, 25))]
+    nodes = joined_by_shuffle.createDataFrame(tree, "id long, parent_id long")
+    walked = []
+    stored = lineage.materialize_observed
+    monkeypatch.setattr(lineage, "materialize_observed", lambda *a: walked.append(stored(*a)) or walked[-1])
+    found = {r.id: [a.id for a in r.ancestors] for r in lineage.build_lineage(nodes, "id", "parent_id", ["id"]).collect()}
+    assert found == {1: [], 2: [1], 3: [1, 2], 4: [1, 2, 3]} | {k: [1, 2, 3, 4] for k in range(5, 25)}
+    assert [seen["rows"] for _, seen in walked] == [1, 1, 1, 0]
