@@ -144,6 +144,43 @@ def test_the_queue_is_served_once(spark, sf001, scratch):
     assert again == queue
 
 
+def test_formats_share_the_description_of_documents(spark, sf001, scratch, monkeypatch):
+    """Lists have the names that each request alone would give, and a format that fails leaves the others alone."""
+    import os
+    from dataclasses import replace
+
+    from sylvan.sources.name_docs import scan_checklists
+
+    lists = replace(scan_checklists(spark, sf001))
+    sources = [r.id for r in lists.sources.orderBy("id").limit(2).collect()]
+    nameless = lists.sources.orderBy("id").limit(1).withColumns({"id": F.lit(-1).cast("bigint"), "name": F.lit("none")})
+    lists.sources = lists.sources.unionByName(nameless)
+    # made-up requests: each source in two formats, and a source without names
+    rows = [(1, sources[0], "csv", 0), (2, sources[0], "html", 1), (3, sources[1], "html", None), (4, sources[1], "coldp", 0), (5, -1, "html", 1)]
+    requests = spark.createDataFrame(rows, "id bigint, source_id bigint, export_format string, include_synonyms int")
+    lists.requests = requests.withColumns({"status": F.lit(0), "message": F.lit(None).cast("string"), "created": F.current_timestamp()})
+    alone = {k: exports.request_rows(lists, requests.where(f"id = {k}").withColumnRenamed("id", "request_id")).count() for k in range(1, 6)}
+
+    describe, write, described = exports.request_rows, exports.write_requests, []
+
+    def counted(*args):
+        described.append(args)
+        return describe(*args)
+
+    def without_packages(cl, rows, requests, export_format, *rest):
+        if export_format == "coldp":
+            raise OSError("disk full")
+        return write(cl, rows, requests, export_format, *rest)
+
+    monkeypatch.setattr(exports, "request_rows", counted)
+    monkeypatch.setattr(exports, "write_requests", without_packages)
+    queue = {r.request_id: r for r in exports.serve_queue(lists, scratch).collect()}
+    assert len(described) == 1
+    assert {k: r.names for k, r in queue.items()} == alone | {4: None} and alone[5] == 0 < alone[3]
+    assert {k: r.message for k, r in queue.items()} == dict.fromkeys((1, 2, 3, 5), "Complete") | {4: "OSError: disk full"}
+    assert os.path.exists(f"{scratch}/files/{queue[5].file}")
+
+
 def test_html_pages_balance_their_lists(spark, sf01):
     lines = exports.checklist_export_html(spark, sf01)
     counts = lines.groupBy("request_id").agg(
