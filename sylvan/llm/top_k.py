op6_exact_top_k: read the sorted lists once for many queries

Symptom: The search spent nearly all its CPU time in Python, reading every list again for each query.
Evidence: On the large input it took 1,834 Python, 182 JVM and 10 GC seconds a GB; the search stage had 39 of about 42 task seconds. A profile shows the time in the loop that adds up one list after another.
Fix: The lists of a shard are read to the same depth for all queries, so the bounds of many queries are one matrix product. They are compared for 16 queries at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 260 -> 156 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9597 -> 1435 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 312 -> 37 s, peak JVM execution memory of a task 247 -> 247 MB; with hot keys, at 0.6 GB of input CPU 222 -> 132 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,11 +3,14 @@
 Every dimension is a list of vectors sorted by their component. For a query the
 lists are read side by side from the end that adds most, and never at random.
 What has been read of a vector bounds its score from below and above; reading
-stops when hardly any vector can still reach the best ones.
+stops when hardly any vector can still reach the best ones. The lists are read
+once for many queries, whose bounds are then matrix products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,6 +21,8 @@ SHARD = 8192
 QUERIES = 512
 #: Rows read from every list before the bounds are first compared; the number doubles.
 FIRST_READ = 256
+#: Queries whose bounds are compared at a time; they take 2 MB each time.
+COMPARED = 16
 
 
 def top_k(
@@ -64,7 +69,7 @@ def _searched(table: pa.Table, k: int) -> pa.Table:
     ids = table["id"].to_numpy()
     matrix = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     lists = SortedLists(ids[~asks], matrix[~asks])
-    found = [(query, *lists.best(vector, k, query)) for query, vector in zip(ids[asks], matrix[asks], strict=True)]
+    found = [(query, *best) for query, best in zip(ids[asks], lists.best_of_each(matrix[asks], k, ids[asks]), strict=True)]
     return pa.table({
         "query_id": pa.array(np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(np.int64)),
         "vec_id": pa.array(np.concatenate([np.zeros(0, np.int64), *[x[1] for x in found]])),
@@ -77,37 +82,54 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         self.ids, self.matrix = ids, matrix
-        self.order = np.argsort(matrix, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(matrix.T, self.order, axis=1)
+        self.values = np.sort(matrix, axis=0)
+
+    def read(self, depth: int, most: bool) -> np.ndarray:
+        """What every vector can add to scores at ``most``, or at least, after ``depth`` rows of each list.
+
+        The first half of the columns is for lists read from the top, the second for those read from the bottom.
+        A component that has not been read lies between the last value read and the far end of its list.
+        """
+        known = np.hstack([self.matrix, self.matrix], dtype=np.float64)
+        (falling, rising), top, bottom = np.hsplit(known, 2), self.values[-depth], self.values[depth - 1]
+        if most:
+            np.maximum(falling, top, out=falling)
+            np.minimum(rising, bottom, out=rising)
+        else:
+            np.copyto(falling, self.values[0], where=falling < top)
+            np.copyto(rising, self.values[-1], where=rising > bottom)
+        return known
 
     def best(self, query: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors, the one called ``without`` left out."""
+        return next(self.best_of_each(query[None], k, np.array([without])))
+
+    def best_of_each(self, queries: np.ndarray, k: int, without: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The result of ``best`` for every query."""
         n, width = self.matrix.shape
-        falling = query > 0  # the greatest components add most; for the others the smallest
-        worst = np.where(falling, self.values[:, :1].T, self.values[:, -1:].T)[0] * query if n else np.zeros(width)
-        sums, seen = np.zeros(n, np.int64), np.zeros((n, width), bool)
-        others = self.ids != without
-        depth, step = 0, FIRST_READ
-        candidates = np.flatnonzero(others)
-        while depth < n and len(candidates) > k:
-            until = min(n, depth + step)
-            for d in range(width):
-                part = slice(n - until, n - depth) if falling[d] else slice(depth, until)
-                rows = self.order[d, part]
-                sums[rows] += self.values[d, part] * query[d]
-                seen[rows, d] = True
-            depth, step = until, 2 * step
+        # the greatest components add most to positive ones, the smallest to the others
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
+        candidates = self.ids != without[:, None]
+        searched = np.flatnonzero(candidates.sum(axis=1) > k)
+        # sums beyond 2^53 are rounded, which must not drop a vector
+        rounding = width * 2.0**-50 * (np.abs(queries) @ np.abs(self.matrix).max(axis=0, initial=0))
+        depth, step = min(n, FIRST_READ), 2 * FIRST_READ
+        while len(searched):
+            blocks = np.split(searched, range(COMPARED, len(searched), COMPARED))
+            least = self.read(depth, most=False)
+            lower = (np.where(candidates[some], weights[some] @ least.T, -np.inf) for some in blocks)
+            enough = [np.partition(x, n - k, axis=1)[:, n - k] - rounding[some] for x, some in zip(lower, blocks, strict=True)]
+            del least
+            most = self.read(depth, most=True)
+            for some, lowest in zip(blocks, enough, strict=True):
+                candidates[some] &= weights[some] @ most.T >= lowest[:, None]
+            del most
             if depth == n:
                 break
-            frontier = np.where(falling, self.values[:, n - depth], self.values[:, depth - 1]) * query
-            unseen = (~seen[candidates]).astype(np.float64)
-            lower = sums[candidates] + unseen @ worst
-            upper = sums[candidates] + unseen @ frontier
-            enough = np.partition(lower, len(lower) - k)[len(lower) - k]
-            candidates = candidates[upper >= enough]
-            if len(candidates) <= 4 * k:
-                break
-        # few are left, or all has been read: their final scores
-        scores = self.matrix[candidates] @ query
-        first = np.lexsort((self.ids[candidates], -scores))[:k]
-        return self.ids[candidates][first], scores[first]
+            searched = searched[candidates[searched].sum(axis=1) > 4 * k]
+            depth, step = min(n, depth + step), 2 * step
+        # few are left: their final scores
+        for query, left in zip(queries, candidates, strict=True):
+            ids, scores = self.ids[left], self.matrix[left] @ query
+            first = np.lexsort((ids, -scores))[:k]
+            yield ids[first], scores[first]

@@ -157,6 +157,20 @@ def test_reading_stops_early_when_few_vectors_stand_out():
     assert found.tolist() == [19, 18, 17, 16, 15] and scores[0] == 4 * 1019
 
 
+def test_lists_are_read_once_for_all_queries(monkeypatch):
+    draw = np.random.default_rng(3)
+    matrix = draw.integers(-3, 4, (900, 5)) * 2**20  # coarse, so that scores tie
+    queries = np.vstack([matrix[:40], np.zeros((1, 5), np.int64)])
+    lists, read = SortedLists(np.arange(900), matrix), []
+    known = SortedLists.read
+    monkeypatch.setattr(SortedLists, "read", lambda self, depth, most: read.append((depth, most)) or known(self, depth, most))
+    for k, (query, (ids, scores)) in enumerate(zip(queries, lists.best_of_each(queries, 10, np.arange(41)), strict=True)):
+        products = matrix @ query
+        best = [x for x in np.lexsort((np.arange(900), -products)) if x != k][:10]
+        assert ids.tolist() == best and scores.tolist() == products[best].tolist()
+    assert len(read) == len(set(read)) > 0
+
+
 ODD_TEXTS = ["", "  ", "▁", "▁▁ab ▁b", "<0x41> <unk>", "a\x1cb\u00a0c\u2003d\x85e", "日本語 🙂🙂 é", "ab" * 3000, "the\nthe\tthe"]
 
 
