@@ -19,6 +19,9 @@ import numpy as np
 
 #: How byte-level BPE cuts texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How BPE with marked word ends cuts lower-case texts before merging, and the same for ASCII, with tabs apart.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+|\t")
 #: Stretches whose ids are kept at a time, unless a caller has memory for more.
 MAX_UNITS = 200_000
 #: Stretches encoded as one text.
@@ -110,7 +113,52 @@ def tokenizer_units(definition: str, keep: int = MAX_UNITS) -> Units:
                 out += [little_endian(x.ids) for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return out
 
-    return Units(encode, keep)
+    ascii_encode = _ascii_encoder(json.loads(definition))
+    if ascii_encode is None:
+        return Units(encode, keep)
+
+    def encode_by_kind(texts: list[str]) -> list[bytes]:
+        plain = [text.isascii() and text.replace("\n", " ").isprintable() for text in texts]
+        quick, others = (iter(f([text for text, x in zip(texts, plain, strict=True) if x == kind])) for f, kind in ((ascii_encode, True), (encode, False)))
+        return [next(quick if x else others) for x in plain]
+
+    return Units(encode_by_kind, keep)
+
+
+def _ascii_encoder(definition: dict) -> Callable[[list[str]], list[bytes]] | None:
+    """An encoder of printable ASCII and line breaks for tokenizers that cut lower-case texts into ``WORDS`` and mark their ends; None for others.
+
+    The tiktoken library gives the ids of the tokenizers library in an eighth of the time. It knows no
+    word ends, so a line break closes every word; white space is no part of words in these vocabularies.
+    """
+    model, end = definition["model"], definition["model"].get("end_of_word_suffix")
+    steps = [(definition.get(kind) or {}).get(name, []) for kind, name in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    if not end or [x["type"] for part in steps for x in part] != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"] or steps[1][0]["pattern"] != {"Regex": WORDS}:
+        return None
+    merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
+    if merged != sorted(merged) or not all(token["special"] for token in definition["added_tokens"]):
+        return None  # tiktoken merges in the order of the ids, and only special tokens count as ordinary text
+    import tiktoken
+
+    special = {token["content"] for token in definition["added_tokens"]}
+    ranks = {
+        token.removesuffix(end).encode() + b"\n" * token.endswith(end): k
+        for token, k in model["vocab"].items() if token.isascii() and token not in special
+    }
+    for byte in range(256):  # the library wants all of them
+        ranks.setdefault(bytes([byte]), len(model["vocab"]) + byte)
+    library, tab = tiktoken.Encoding("word-ends", pat_str=r"\S+\n|\t", mergeable_ranks=ranks, special_tokens={}), ranks[b"\t"]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        out: list[bytes] = []
+        for first in range(0, len(texts), 1024):
+            words = _ASCII_WORDS.findall("\t".join([*texts[first : first + 1024], ""]).lower())
+            ids = np.array(library.encode_ordinary("\n".join(words)), "<u4")
+            cuts, data = np.flatnonzero(ids == tab).tolist(), ids.tobytes()
+            out += [data[4 * a : 4 * b] for a, b in zip([0, *[x + 1 for x in cuts[:-1]]], cuts, strict=True)]
+        return out
+
+    return encode
 
 
 @lru_cache(maxsize=1)

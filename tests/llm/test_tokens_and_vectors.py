@@ -17,7 +17,7 @@ from sylvan.llm.packing import pack_documents, pack_lengths
 from sylvan.llm.token_counts import count_tokens, learn_unigram, sentencepiece_vocabulary
 from sylvan.llm.token_files import FrameReader, FrameWriter, read_token_files, write_token_files
 from sylvan.llm.top_k import SortedLists, top_k
-from sylvan.llm.units import tokenizer_units
+from sylvan.llm.units import _ascii_encoder, tokenizer_units
 
 
 def tokenizer_file(name):
@@ -72,6 +72,21 @@ def test_stretches_give_the_ids_of_whole_texts(texts, name):
     assert tokenizer_units(open(tokenizer_file(name)).read()).encode_batch(texts) == whole
 
 
+def test_plain_words_with_marked_ends_take_the_quick_encoder():
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer, definition = Tokenizer.from_file(path), json.load(open(path))
+    tokenizer.encode_special_tokens = True
+    draw = Random(9)
+    parts = [token.removesuffix("</w>") for token in definition["model"]["vocab"] if token.isascii()]
+    odd = ["", " ", "\n", "Don't", "we'LL'd", "a1b22", "--x\ny.", "<|endoftext|>", " <|startoftext|> I", "a" * 3000]
+    texts = [*odd, *("".join(draw.choices([*parts, " ", "'", "\n"], k=draw.randint(1, 5))) for _ in range(20_000))]
+    quick = _ascii_encoder(definition)
+    assert quick(texts) == [as_bytes(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # others keep to the library that defines them
+    assert _ascii_encoder(json.load(open(tokenizer_file("byte_bpe_50k.json")))) is None
+    assert _ascii_encoder(definition | {"normalizer": None}) is None
+
+
 def test_packed_sequences_hold_every_token_once(docs, texts):
     definition = open(tokenizer_file("byte_bpe_50k.json")).read()
     ids = [x + as_bytes([2]) for x in tokenizer_units(definition).encode_batch(["", *texts])]
